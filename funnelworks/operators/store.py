@@ -190,13 +190,15 @@ class TableStore:
         batch: DataFrame,
         stamp=None,
         keep_when_null: Iterable[str] = (),
+        newer: str | None = None,
     ) -> DataFrame:
         """Merge ``batch`` into the table and return the stored table.
 
         Columns absent from ``batch`` keep their stored value on update and take
         their default on insert. Columns named in ``keep_when_null`` also keep
         the stored value where the batch holds NULL, for batches that mix full
-        and partial rows.
+        and partial rows. With ``newer`` (a version column such as a fetch
+        time) a matched key is replaced only by a strictly newer batch row.
         """
         self.recover(spec)
         keep_when_null = set(keep_when_null)
@@ -214,7 +216,21 @@ class TableStore:
             existing = existing.where(F.col(part).isin(touched))
         elif batch.isEmpty():
             return self.read(spec)
-        merged = _merge(spec, batch, existing, stamp, keep_when_null)
+        merged = _merge(spec, batch, existing, stamp, keep_when_null, newer)
+        return self._stage_and_commit(spec, merged)
+
+    def replace_partitions(self, spec: TableSpec, rows: DataFrame, stamp=None) -> DataFrame:
+        """Replace the partitions present in ``rows`` with ``rows``; others stay as they are."""
+        if not spec.partition_by:
+            raise ValueError(f"{spec.name} has no partition column")
+        self.recover(spec)
+        rows = conform(rows, spec)
+        stamp_col = F.current_timestamp() if stamp is None else F.lit(stamp).cast("timestamp")
+        for s in spec.stamp_columns:
+            rows = rows.withColumn(s, stamp_col)
+        return self._stage_and_commit(spec, rows)
+
+    def _stage_and_commit(self, spec: TableSpec, merged: DataFrame) -> DataFrame:
         pending = f"{self.root}/_pending/{spec.name}/{time.time_ns():020d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(pending)
         self._commit(spec, pending)
@@ -241,7 +257,9 @@ class TableStore:
                 self._commit(spec, pending)
 
 
-def _merge(spec: TableSpec, batch: DataFrame, existing: DataFrame, stamp, keep_when_null: set) -> DataFrame:
+def _merge(
+    spec: TableSpec, batch: DataFrame, existing: DataFrame, stamp, keep_when_null: set, newer: str | None = None
+) -> DataFrame:
     b = batch.select(
         *[F.col(c).alias(f"b__{c}") for c in batch.columns], F.lit(True).alias("b__present")
     )
@@ -255,6 +273,9 @@ def _merge(spec: TableSpec, batch: DataFrame, existing: DataFrame, stamp, keep_w
     j = b.join(t, cond, "full_outer")
     in_batch = F.col("b__present").isNotNull()
     in_target = F.col("t__present").isNotNull()
+    if newer is not None:
+        # A matched key keeps its stored row unless the batch row is strictly newer.
+        in_batch = in_batch & (~in_target | (F.col(f"b__{newer}") > F.col(f"t__{newer}")))
     stamp_col = F.current_timestamp() if stamp is None else F.lit(stamp).cast("timestamp")
     out: list[Column] = []
     for name, dtype, default in spec.columns:

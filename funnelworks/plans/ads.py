@@ -157,13 +157,14 @@ def constraint_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- campaigns ---------------------------------------------------------------
 
 
-def google_ads_campaigns(pages: DataFrame) -> DataFrame:
-    """Enabled campaigns on their report day, per (date, campaign)."""
+def google_ads_items(pages: DataFrame) -> DataFrame:
+    """Items of enabled campaigns dated on their report day, from the current pages."""
     items = explode_items(source_pages(pages, "google_ads"), GOOGLE_ADS_BODY, "results", _KEEP)
     i = F.col("item")
-    rows = items.select(
-        iso_date_prefix(i["segments"]["date"]).alias("date"),
+    return items.select(
+        "account_id",
         "report_date",
+        iso_date_prefix(i["segments"]["date"]).alias("date"),
         i["campaign"]["status"].alias("_status"),
         i["campaign"]["name"].alias("campaign"),
         _whole(i["metrics"]["impressions"]).alias("impressions"),
@@ -175,8 +176,12 @@ def google_ads_campaigns(pages: DataFrame) -> DataFrame:
             F.lit(0).cast("decimal(10,2)"),
         ).alias("spend"),
         _whole(i["metrics"]["conversions"]).alias("conversions"),
-    ).where((F.col("_status") == "ENABLED") & (F.col("date") == F.col("report_date")))
-    return rows.groupBy("date", "campaign").agg(
+    ).where((F.col("_status") == "ENABLED") & (F.col("date") == F.col("report_date"))).drop("_status")
+
+
+def google_ads_campaigns(pages: DataFrame) -> DataFrame:
+    """Enabled campaigns on their report day, per (date, campaign); same-named campaigns summed."""
+    return google_ads_items(pages).groupBy("date", "campaign").agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
         F.sum("spend").cast("decimal(10,2)").alias("spend"),
@@ -184,11 +189,13 @@ def google_ads_campaigns(pages: DataFrame) -> DataFrame:
     )
 
 
-def meta_ads_campaigns(pages: DataFrame) -> DataFrame:
-    """Social-ad campaign delivery per (date, campaign), over every page of a report."""
+def meta_ads_items(pages: DataFrame) -> DataFrame:
+    """Social-ad campaign items over every current page of a report."""
     items = explode_items(source_pages(pages, "meta_ads"), META_ADS_BODY, "data", _KEEP)
     i = F.col("item")
-    rows = items.select(
+    return items.select(
+        "account_id",
+        "report_date",
         F.coalesce(iso_date_prefix(i["date_start"]), F.col("report_date")).alias("date"),
         F.coalesce(i["campaign_name"], F.lit(UNKNOWN_CAMPAIGN)).alias("campaign"),
         _whole(i["impressions"]).alias("impressions"),
@@ -197,7 +204,11 @@ def meta_ads_campaigns(pages: DataFrame) -> DataFrame:
         _whole(i["reach"]).alias("reach"),
         _money(i["cpm"]).alias("cpm"),
     )
-    agg = rows.groupBy("date", "campaign").agg(
+
+
+def meta_ads_campaigns(pages: DataFrame) -> DataFrame:
+    """Social-ad campaign delivery per (date, campaign), over every page of a report."""
+    agg = meta_ads_items(pages).groupBy("date", "campaign").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
@@ -219,8 +230,8 @@ def meta_ads_campaigns(pages: DataFrame) -> DataFrame:
     )
 
 
-def reddit_ads_campaigns(pages: DataFrame) -> DataFrame:
-    """Community-site campaign metrics per (date, campaign_id), all report days."""
+def reddit_ads_items(pages: DataFrame) -> DataFrame:
+    """Community-site campaign items of accounts with an id; fields from ``attributes`` when present."""
     current = source_pages(pages, "reddit_ads").where(blank_to_null(F.col("account_id")).isNotNull())
     items = explode_items(current, REDDIT_ADS_BODY, "data", _KEEP)
     i = F.col("item")
@@ -229,7 +240,9 @@ def reddit_ads_campaigns(pages: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return F.when(has_attr, i["attributes"][name]).otherwise(i[name])
 
-    rows = items.select(
+    return items.select(
+        "account_id",
+        "report_date",
         iso_date_prefix(first_present(field("date"), field("date_start"))).alias("date"),
         field("campaign_id").alias("campaign_id"),
         F.coalesce(field("campaign_name"), F.lit("")).alias("campaign_name"),
@@ -239,7 +252,11 @@ def reddit_ads_campaigns(pages: DataFrame) -> DataFrame:
         _money(field("ecpm"), 4).alias("cpm"),
         _money(field("ecpc"), 4).alias("cpc"),
     )
-    agg = rows.groupBy("date", "campaign_id").agg(
+
+
+def reddit_ads_campaigns(pages: DataFrame) -> DataFrame:
+    """Community-site campaign metrics per (date, campaign_id), all report days."""
+    agg = reddit_ads_items(pages).groupBy("date", "campaign_id").agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
         F.sum("spend_usd").alias("spend_usd"),
@@ -409,32 +426,47 @@ def top_keywords_per_campaign_job(spark: SparkSession, base_dir: str, k: int = 1
 # -- cross-channel -------------------------------------------------------------
 
 
-def channel_rows(pages: DataFrame) -> DataFrame:
-    """The four ad tables aligned to (date, channel, impressions, clicks, spend, installs)."""
+def channel_items(pages: DataFrame) -> DataFrame:
+    """Item-level rows of the four ad tables aligned to one shape.
+
+    Columns: source, account_id, report_date, date, channel, impressions,
+    clicks (taps for search ads), spend, installs (NULL where a channel has none).
+    """
     no_installs = F.lit(None).cast("bigint")
-    search = search_ads_keywords(pages).select(
-        "date", F.lit("search_ads").alias("channel"), "impressions", F.col("taps").alias("clicks"), "spend", "installs"
+    search = search_ads_items(pages).select(
+        "account_id",
+        F.col("date").alias("report_date"),
+        "date",
+        F.lit("search_ads").alias("channel"),
+        "impressions",
+        F.col("taps").alias("clicks"),
+        "spend",
+        "installs",
     )
-    google = google_ads_campaigns(pages).select(
-        "date", F.lit("google_ads").alias("channel"), "impressions", "clicks", "spend", no_installs.alias("installs")
+    google = google_ads_items(pages).select(
+        "account_id", "report_date", "date", F.lit("google_ads").alias("channel"), "impressions", "clicks",
+        "spend", no_installs.alias("installs"),
     )
-    meta = meta_ads_campaigns(pages).select(
-        "date", F.lit("meta_ads").alias("channel"), "impressions", "clicks", "spend", no_installs.alias("installs")
+    meta = meta_ads_items(pages).select(
+        "account_id", "report_date", "date", F.lit("meta_ads").alias("channel"), "impressions", "clicks",
+        "spend", no_installs.alias("installs"),
     )
-    reddit = reddit_ads_campaigns(pages).select(
-        "date",
-        F.lit("reddit_ads").alias("channel"),
-        "impressions",
-        "clicks",
-        F.col("spend_usd").alias("spend"),
-        no_installs.alias("installs"),
+    reddit = reddit_ads_items(pages).select(
+        "account_id", "report_date", "date", F.lit("reddit_ads").alias("channel"), "impressions", "clicks",
+        F.col("spend_usd").alias("spend"), no_installs.alias("installs"),
     )
-    return search.unionByName(google).unionByName(meta).unionByName(reddit)
+    rows = search.unionByName(google).unionByName(meta).unionByName(reddit)
+    return rows.withColumn("source", F.col("channel"))
 
 
-def unified_channel_metrics(pages: DataFrame) -> DataFrame:
-    """One row per (date, channel) with summed impressions, clicks, spend and installs."""
-    return channel_rows(pages).groupBy("date", "channel").agg(
+def channel_rows(pages: DataFrame) -> DataFrame:
+    """(date, channel, impressions, clicks, spend, installs) rows of the four ad tables."""
+    return channel_items(pages).select("date", "channel", "impressions", "clicks", "spend", "installs")
+
+
+def sum_channel_metrics(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum impressions, clicks, spend and installs per ``keys``."""
+    return rows.groupBy(*keys).agg(
         F.sum("impressions").cast("bigint").alias("impressions"),
         F.sum("clicks").cast("bigint").alias("clicks"),
         F.sum("spend").cast("decimal(14,2)").alias("spend"),
@@ -442,6 +474,11 @@ def unified_channel_metrics(pages: DataFrame) -> DataFrame:
     )
 
 
+def unified_channel_metrics(pages: DataFrame) -> DataFrame:
+    """One row per (date, channel) with summed impressions, clicks, spend and installs."""
+    return sum_channel_metrics(channel_rows(pages), ["date", "channel"])
+
+
 def unified_channel_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-day, per-channel ad metrics across the four ad tables."""
     return unified_channel_metrics(read_landed(spark, base_dir, "ad_pages"))
