@@ -471,3 +471,110 @@ def signup_cohort_retention(events: DataFrame) -> DataFrame:
 def signup_cohort_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly retention cohorts from the event export."""
     return signup_cohort_retention(read_landed(spark, base_dir, "app_events"))
+
+
+# -- reference SQL (DuckDB, landed tables as views) ---------------------------
+
+# Event counts of the default window: final day tables of 2026-03-02..2026-03-31.
+EVENT_COUNTS_SQL = """
+SELECT strptime(event_date, '%Y%m%d')::DATE AS date, event_name,
+       COUNT(*)::BIGINT AS event_count, COUNT(DISTINCT user_pseudo_id)::BIGINT AS unique_users
+FROM app_events
+WHERE shard_kind = 'final' AND shard_date BETWEEN DATE '2026-03-02' AND DATE '2026-03-31'
+GROUP BY 1, 2
+"""
+
+SESSION_EVENT_COUNTS_SQL = """
+SELECT strptime(event_date, '%Y%m%d')::DATE AS date, event_name,
+       COUNT(*)::BIGINT AS event_count, COUNT(DISTINCT user_pseudo_id)::BIGINT AS unique_users
+FROM app_events
+WHERE shard_kind = 'final' AND shard_date BETWEEN DATE '2026-03-02' AND DATE '2026-03-31'
+  AND event_name IN ('session_start', 'app_open', 'first_open', 'user_engagement', 'screen_view')
+GROUP BY 1, 2
+"""
+
+DAILY_SESSIONS_DEVICES_SQL = """
+SELECT strptime(event_date, '%Y%m%d')::DATE AS date,
+       (COUNT(*) FILTER (WHERE event_name = 'session_start'))::BIGINT AS sessions,
+       (COUNT(DISTINCT user_pseudo_id) FILTER (WHERE event_name = 'app_open'))::BIGINT AS active_devices
+FROM app_events
+WHERE shard_kind = 'final' AND event_name IN ('session_start', 'app_open')
+GROUP BY 1
+"""
+
+LATEST_EVENT_SHARD_SQL = """
+SELECT shard_date, CASE WHEN bool_or(shard_kind = 'final') THEN 'final' ELSE 'intraday' END AS shard_kind
+FROM app_events
+WHERE shard_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
+GROUP BY shard_date
+ORDER BY shard_date DESC
+LIMIT 1
+"""
+
+USER_PROPERTY_COUNTS_SQL = """
+WITH items AS (
+  SELECT strptime(event_date, '%Y%m%d')::DATE AS date, user_pseudo_id,
+         p.key AS property, p.value.string_value AS value
+  FROM app_events, UNNEST(user_properties) AS t(p)
+  WHERE shard_kind = 'final' AND shard_date BETWEEN DATE '2026-03-02' AND DATE '2026-03-31'
+    AND p.value.string_value IS NOT NULL
+), counts AS (
+  SELECT date, property, value, COUNT(DISTINCT user_pseudo_id)::BIGINT AS user_count
+  FROM items GROUP BY ALL
+), top AS (
+  SELECT * FROM counts ORDER BY user_count DESC, date, property, value LIMIT 1000
+)
+SELECT date, property, value, user_count FROM top WHERE value <> ''
+"""
+
+USER_BEHAVIOR_SQL = """
+WITH best AS (
+  SELECT shard_date, CASE WHEN bool_or(shard_kind = 'final') THEN 'final' ELSE 'intraday' END AS kind
+  FROM app_events GROUP BY 1
+), rows AS (
+  SELECT e.user_pseudo_id, e.event_name, e.event_timestamp,
+         e.geo.city AS city, e.geo.region AS region, e.geo.country AS country,
+         CAST(make_timestamp(e.event_timestamp) AS DATE) AS day
+  FROM app_events e JOIN best b ON e.shard_date = b.shard_date AND e.shard_kind = b.kind
+), f AS (
+  SELECT * FROM rows
+  WHERE day BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
+    AND city IS NOT NULL AND country IS NOT NULL AND user_pseudo_id IS NOT NULL
+    AND city <> 'Harlow Junction' AND country <> 'Antarctica'
+    AND user_pseudo_id <> '7E570000-0000-4000-8000-0000000000A1'
+), geo AS (
+  SELECT user_pseudo_id, city, region, country FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_pseudo_id
+      ORDER BY event_timestamp DESC, city NULLS FIRST, region NULLS FIRST, country NULLS FIRST) AS rn
+    FROM f) WHERE rn = 1
+), agg AS (
+  SELECT user_pseudo_id, MIN(day) AS first_seen_date, MAX(day) AS last_seen_date,
+         COUNT(DISTINCT day)::BIGINT AS days_actually_active, COUNT(*)::BIGINT AS total_events,
+         COUNT(DISTINCT event_name)::BIGINT AS unique_features_used,
+         (COUNT(*) FILTER (WHERE event_name = 'session_start'))::BIGINT AS total_sessions,
+         (COUNT(*) FILTER (WHERE event_name = 'onboarding'))::BIGINT AS onboarding_events,
+         (COUNT(*) FILTER (WHERE event_name = 'login'))::BIGINT AS login_events,
+         (COUNT(*) FILTER (WHERE event_name = 'otp'))::BIGINT AS otp_events,
+         (COUNT(*) FILTER (WHERE event_name = 'health_profile'))::BIGINT AS health_profile_events,
+         (COUNT(*) FILTER (WHERE event_name = 'today_tab'))::BIGINT AS today_tab_visits,
+         (COUNT(*) FILTER (WHERE event_name = 'peak_flow_card'))::BIGINT AS peak_flow_logs,
+         (COUNT(*) FILTER (WHERE event_name = 'symptoms_card'))::BIGINT AS symptom_logs,
+         (COUNT(*) FILTER (WHERE event_name = 'sleep_card'))::BIGINT AS sleep_logs,
+         (COUNT(*) FILTER (WHERE event_name = 'treatment_sheet'))::BIGINT AS treatment_views,
+         (COUNT(*) FILTER (WHERE event_name = 'progress'))::BIGINT AS progress_views
+  FROM f GROUP BY 1
+)
+SELECT a.user_pseudo_id, g.city, g.region, g.country, a.first_seen_date, a.last_seen_date,
+       (a.last_seen_date - a.first_seen_date)::BIGINT AS total_day_span,
+       a.days_actually_active, a.total_events, a.unique_features_used, a.total_sessions,
+       a.onboarding_events, a.login_events, a.otp_events, a.health_profile_events, a.today_tab_visits,
+       a.peak_flow_logs, a.symptom_logs, a.sleep_logs, a.treatment_views, a.progress_views,
+       CASE WHEN a.today_tab_visits > 0 THEN 'Fully Activated'
+            WHEN a.health_profile_events > 0 THEN 'Health Profile Done'
+            WHEN a.otp_events > 0 THEN 'Reached OTP'
+            WHEN a.login_events > 0 THEN 'Reached Login'
+            WHEN a.onboarding_events > 0 THEN 'Onboarding Only'
+            ELSE 'Bounced' END AS journey_stage,
+       CASE WHEN a.last_seen_date >= DATE '2026-03-01' THEN 'Active' ELSE 'Churned' END AS current_status
+FROM agg a JOIN geo g USING (user_pseudo_id)
+"""

@@ -6,4 +6,15 @@ returns the same rows as the matching job; tests compare the two.
 
 from __future__ import annotations
 
-STATEMENTS: dict[str, str] = {}
+from funnelworks.plans import events, views
+
+STATEMENTS: dict[str, str] = {
+    "event_counts_job": events.EVENT_COUNTS_SQL,
+    "session_event_counts": events.SESSION_EVENT_COUNTS_SQL,
+    "daily_sessions_devices": events.DAILY_SESSIONS_DEVICES_SQL,
+    "latest_event_shard": events.LATEST_EVENT_SHARD_SQL,
+    "user_property_counts_job": events.USER_PROPERTY_COUNTS_SQL,
+    "user_behavior_job": events.USER_BEHAVIOR_SQL,
+    "video_retention_curve": views.VIDEO_RETENTION_CURVE_SQL,
+    "audience_age_bands": views.AUDIENCE_AGE_BANDS_SQL,
+}

@@ -112,3 +112,27 @@ def approx_watch_time_quantiles(views: DataFrame, accuracy: int = 10_000) -> Dat
 def approx_watch_time_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watch-time quantiles of every video in the watch log."""
     return approx_watch_time_quantiles(read_landed(spark, base_dir, "video_views"))
+
+
+# -- reference SQL (DuckDB, landed tables as views) ---------------------------
+
+VIDEO_RETENTION_CURVE_SQL = """
+WITH v AS (SELECT video_id, watched_seconds FROM video_views WHERE watched_seconds IS NOT NULL),
+t AS (SELECT unnest([0, 10, 30, 60, 120, 300, 600]) AS checkpoint_s)
+SELECT v.video_id, t.checkpoint_s::INT AS checkpoint_s, COUNT(*)::BIGINT AS views,
+       100.0 * COUNT(*) FILTER (WHERE v.watched_seconds >= t.checkpoint_s) / COUNT(*) AS pct_watching
+FROM v, t GROUP BY 1, 2
+"""
+
+AUDIENCE_AGE_BANDS_SQL = """
+WITH bands(age_band, lo, hi) AS (VALUES ('18-24', 18, 24), ('25-34', 25, 34), ('35-44', 35, 44),
+                                       ('45-54', 45, 54), ('55-64', 55, 64), ('65+', 65, 1000000)),
+counted AS (
+  SELECT b.age_band, COUNT(v.view_id)::BIGINT AS views
+  FROM bands b LEFT JOIN video_views v ON v.viewer_age BETWEEN b.lo AND b.hi
+  GROUP BY 1
+)
+SELECT age_band, views,
+       CASE WHEN SUM(views) OVER () > 0 THEN 100.0 * views / SUM(views) OVER () ELSE 0.0 END AS pct
+FROM counted
+"""
