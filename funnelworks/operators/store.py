@@ -12,10 +12,12 @@ How a merge is written
 2. Only the stored partitions the batch touches are read (the touched dates are
    the one value list that reaches the Spark driver) and merged with the batch
    in one full outer join on the key.
-3. The merged rows are staged in ``_pending/<table>/<id>`` and only then
-   written over the touched partitions (dynamic partition overwrite), or over
-   the whole table when it has no date partition.
-4. A ``_COMMITTED`` marker closes the staged merge. A later merge first
+3. The batch is computed once and written to ``_pending/<table>/<run>/batch``;
+   the merged rows are staged in ``<run>/merged`` and only then written over
+   the touched partitions (dynamic partition overwrite), or over the whole
+   table when it has no date partition. A first write into a table that does
+   not exist yet goes straight to the table.
+4. A ``_COMMITTED`` marker in the run folder closes the staged merge. A later merge first
    re-applies any staged merge that lacks its marker, so a write that stopped
    half way is finished before new work starts, without loss or double counting.
 """
@@ -203,58 +205,69 @@ class TableStore:
         self.recover(spec)
         keep_when_null = set(keep_when_null)
         batch = conform(batch, spec, keep_absent=True, no_default=keep_when_null)
-        supplied = batch.columns
-        missing_key = [k for k in spec.key if k not in supplied]
+        missing_key = [k for k in spec.key if k not in batch.columns]
         if missing_key:
             raise ValueError(f"batch for {spec.name} lacks key columns {missing_key}")
+        if not self.exists(spec):
+            # A first write has nothing to merge with or lose: write the batch directly.
+            self._write(spec, _fresh(spec, batch, stamp))
+            return self.read(spec)
+        # The batch is computed once and written out; the touched partitions and
+        # the merge both read that copy.
+        run = self._new_run(spec)
+        batch.write.parquet(f"{run}/batch")
+        staged = self.spark.read.schema(batch.schema).parquet(f"{run}/batch")
         existing = self.read(spec)
         part = spec.partition_by
         if part:
-            touched = [r[0] for r in batch.select(part).distinct().collect()]
+            touched = [r[0] for r in staged.select(part).distinct().collect()]
             if not touched:
                 return self.read(spec)
             existing = existing.where(F.col(part).isin(touched))
-        elif batch.isEmpty():
+        elif staged.isEmpty():
             return self.read(spec)
-        merged = _merge(spec, batch, existing, stamp, keep_when_null, newer)
-        return self._stage_and_commit(spec, merged)
+        merged = _merge(spec, staged, existing, stamp, keep_when_null, newer)
+        return self._stage_and_commit(spec, merged, run)
 
     def replace_partitions(self, spec: TableSpec, rows: DataFrame, stamp=None) -> DataFrame:
         """Replace the partitions present in ``rows`` with ``rows``; others stay as they are."""
         if not spec.partition_by:
             raise ValueError(f"{spec.name} has no partition column")
         self.recover(spec)
-        rows = conform(rows, spec)
-        stamp_col = F.current_timestamp() if stamp is None else F.lit(stamp).cast("timestamp")
-        for s in spec.stamp_columns:
-            rows = rows.withColumn(s, stamp_col)
-        return self._stage_and_commit(spec, rows)
+        return self._stage_and_commit(spec, _fresh(spec, rows, stamp), self._new_run(spec))
+
+    def _new_run(self, spec: TableSpec) -> str:
+        return f"{self.root}/_pending/{spec.name}/{time.time_ns():020d}-{uuid.uuid4().hex}"
 
-    def _stage_and_commit(self, spec: TableSpec, merged: DataFrame) -> DataFrame:
-        pending = f"{self.root}/_pending/{spec.name}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(pending)
-        self._commit(spec, pending)
+    def _stage_and_commit(self, spec: TableSpec, merged: DataFrame, run: str) -> DataFrame:
+        merged.write.mode("errorifexists").parquet(f"{run}/merged")
+        self._commit(spec, run)
         return self.read(spec)
 
-    def _commit(self, spec: TableSpec, pending: str) -> None:
-        staged = self.spark.read.schema(spec.schema).parquet(pending).select(*spec.all_columns)
+    def _commit(self, spec: TableSpec, run: str) -> None:
+        staged = self.spark.read.schema(spec.schema).parquet(f"{run}/merged")
+        self._write(spec, staged)
+        self._touch(f"{run}/_COMMITTED")
+
+    def _write(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Overwrite the partitions present in ``rows`` (the whole table when unpartitioned)."""
+        rows = rows.select(*spec.all_columns)
         if spec.partition_by:
             # One task per touched partition keeps one file per date.
-            staged = staged.repartition(F.col(spec.partition_by))
-        w = staged.write.mode("overwrite")
+            rows = rows.repartition(F.col(spec.partition_by))
+        w = rows.write.mode("overwrite")
         if spec.partition_by:
             w = w.option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition_by)
         w.parquet(self.path(spec))
         if spec.partition_by:
             # A dynamic partition overwrite leaves no success marker at the root.
             self._touch(f"{self.path(spec)}/_SUCCESS")
-        self._touch(f"{pending}/_COMMITTED")
 
     def recover(self, spec: TableSpec) -> None:
         """Finish staged merges that were written but not committed, oldest first."""
-        for pending in self._children(f"{self.root}/_pending/{spec.name}"):
-            if self._exists(f"{pending}/_SUCCESS") and not self._exists(f"{pending}/_COMMITTED"):
-                self._commit(spec, pending)
+        for run in self._children(f"{self.root}/_pending/{spec.name}"):
+            if self._exists(f"{run}/merged/_SUCCESS") and not self._exists(f"{run}/_COMMITTED"):
+                self._commit(spec, run)
 
 
 def _merge(
@@ -300,6 +313,15 @@ def _merge(
     return j.select(*out)
 
 
+def _fresh(spec: TableSpec, batch: DataFrame, stamp) -> DataFrame:
+    """Batch rows as inserted into an empty table: defaults filled, stamps set."""
+    stamp_col = F.current_timestamp() if stamp is None else F.lit(stamp).cast("timestamp")
+    rows = conform(batch, spec)
+    for s in spec.stamp_columns:
+        rows = rows.withColumn(s, stamp_col)
+    return rows
+
+
 def store_for(spark: SparkSession, root: str | None = None) -> TableStore:
     """A store at ``root``, or at the session's warehouse root."""
     from funnelworks.session import warehouse_root

@@ -110,27 +110,44 @@ def _cell(pos: str) -> Column:
     return F.when(F.col(pos).isNotNull(), F.get(F.col("cells"), F.col(pos) - 1))
 
 
-def instance_rows(manifest: DataFrame, lines: DataFrame, app_id: str, names: Sequence[str]) -> DataFrame:
-    """Data rows of the DAILY instances whose report name contains one of ``names``.
+def segments(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per segment: its manifest entry, header cells and resolved column positions.
 
-    Keeps rows whose trimmed app id is ``app_id`` or empty, or whose layout has
-    no app id column. Carries each row's header and resolved positions.
+    Aliases are resolved once per distinct header layout and joined back to the
+    segments, so every data line of a layout reads the same positions.
     """
+    headers = segment_headers(lines)
+    return manifest.join(headers, "segment_path").join(layout_columns(headers), "header")
+
+
+def parsed_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every data line with its segment's manifest entry, header and positions, parsed once."""
+    return data_lines(lines).join(segments(manifest, lines), "segment_path")
+
+
+def _name_matches(names: Sequence[str]) -> Column:
     name = F.lower(F.col("report_name"))
     match = F.lit(False)
     for n in names:
         match = match | name.contains(n)
-    segments = manifest.where((F.col("granularity") == "DAILY") & match).select(
-        "segment_path", "report_id", "instance_id", "processing_date", "position"
-    )
-    headers = segment_headers(lines)
-    resolved = headers.join(layout_columns(headers), "header")
-    seg = segments.join(resolved, "segment_path")
-    rows = data_lines(lines).join(seg, "segment_path")
+    return match
+
+
+def _daily(names: Sequence[str]) -> Column:
+    return (F.col("granularity") == "DAILY") & _name_matches(names)
+
+
+def _app_rows(rows: DataFrame, app_id: str) -> DataFrame:
+    """Rows whose trimmed app id is ``app_id`` or empty, or whose layout has no app id column."""
     app = strip_text(_cell("id_pos"))
     return rows.where(F.col("id_pos").isNull() | app.isNull() | (app == app_id) | (app == ""))
 
 
+def instance_rows(manifest: DataFrame, lines: DataFrame, app_id: str, names: Sequence[str]) -> DataFrame:
+    """Data rows of the DAILY instances whose report name contains one of ``names``, after the app filter."""
+    return _app_rows(parsed_lines(manifest, lines).where(_daily(names)), app_id)
+
+
 def first_time_downloads(
     manifest: DataFrame, lines: DataFrame, app_id: str = DEFAULT_APP_ID
 ) -> DataFrame:
@@ -141,7 +158,11 @@ def first_time_downloads(
     when the layout has no type column. An instance with no count column gives
     no row.
     """
-    rows = instance_rows(manifest, lines, app_id, [DOWNLOADS_NAME]).where(F.col("count_pos").isNotNull())
+    return _first_time_downloads(parsed_lines(manifest, lines), app_id)
+
+
+def _first_time_downloads(parsed: DataFrame, app_id: str) -> DataFrame:
+    rows = _app_rows(parsed.where(_daily([DOWNLOADS_NAME])), app_id).where(F.col("count_pos").isNotNull())
     typed = rows.select(
         "instance_id",
         "processing_date",
@@ -174,49 +195,56 @@ def store_engagement_totals(
     cells all read as numbers is summed (cells truncated toward zero); an alias
     with any bad cell is passed over, and no usable alias gives 0.
     """
-    rows = instance_rows(manifest, lines, app_id, ENGAGEMENT_NAMES)
-    aliases = [(m, i, a) for m, names in ENGAGEMENT_MEASURES for i, a in enumerate(names)]
-    aggs = []
-    for m, i, a in aliases:
-        pos = _position(F.col("header"), a)
-        raw = F.when(pos > 0, F.get(F.col("cells"), pos - 1))
-        text = strip_text(raw)
-        bad = text.isNotNull() & (text != "") & ~text.rlike(NUMBER_PATTERN)
-        aggs += [
-            F.max((pos > 0).cast("int")).alias(f"_has_{m}_{i}"),
-            F.count_if(bad).alias(f"_bad_{m}_{i}"),
-            F.sum(whole_from_text(raw)).alias(f"_sum_{m}_{i}"),
-        ]
-    per_instance = rows.groupBy("instance_id", "processing_date").agg(*aggs)
+    return _engagement_totals(manifest, segments(manifest, lines), parsed_lines(manifest, lines), app_id)
+
+
+def _alias_table(spark: SparkSession) -> DataFrame:
+    """(measure, priority, alias) rows of the engagement aliases: a fixed 17-row parameter."""
+    rows = [(m, i, a) for m, names in ENGAGEMENT_MEASURES for i, a in enumerate(names)]
+    return spark.createDataFrame(rows, "measure string, priority int, alias string")
+
+
+def _engagement_totals(manifest: DataFrame, segs: DataFrame, parsed: DataFrame, app_id: str) -> DataFrame:
+    """Engagement totals in long form: one (instance, column) aggregate per alias column present."""
+    aliases = _alias_table(parsed.sparkSession)
+    names = [a for _, group in ENGAGEMENT_MEASURES for a in group]
+    rows = _app_rows(parsed.where(_daily(ENGAGEMENT_NAMES)), app_id)
+    cells = rows.select("instance_id", F.explode(F.arrays_zip("header", "cells")).alias("c")).select(
+        "instance_id", F.col("c.header").alias("alias"), F.col("c.cells").alias("raw")
+    ).where(F.col("alias").isin(names))
+    text = strip_text(F.col("raw"))
+    bad = text.isNotNull() & (text != "") & ~text.rlike(NUMBER_PATTERN)
+    per_column = cells.groupBy("instance_id", "alias").agg(
+        F.count_if(bad).alias("_bad"), F.sum(whole_from_text(F.col("raw"))).alias("_sum")
+    )
     # Presence comes from the instance's headers, so a column with no data rows still counts.
-    headers = segment_headers(lines)
     present = (
-        manifest.select("segment_path", "instance_id")
-        .join(headers, "segment_path")
-        .groupBy("instance_id")
-        .agg(F.flatten(F.collect_set("header")).alias("_cols"))
+        segs.where(_daily(ENGAGEMENT_NAMES))
+        .select("instance_id", F.explode("header").alias("alias"))
+        .where(F.col("alias").isin(names))
+        .distinct()
+    )
+    usable = (
+        present.join(per_column, ["instance_id", "alias"], "left")
+        .where(F.coalesce(F.col("_bad"), F.lit(0)) == 0)
+        .join(F.broadcast(aliases), "alias")
+    )
+    chosen = usable.groupBy("instance_id", "measure").agg(
+        F.min_by(F.coalesce(F.col("_sum"), F.lit(0)), F.col("priority")).alias("_value")
+    )
+    wide = chosen.groupBy("instance_id").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("_value"))).alias(m) for m in ENGAGEMENT_COLUMNS]
     )
     instances = (
-        manifest.where(
-            (F.col("granularity") == "DAILY")
-            & F.lower(F.col("report_name")).rlike("|".join(ENGAGEMENT_NAMES))
-        )
+        manifest.where(_daily(ENGAGEMENT_NAMES))
         .groupBy("instance_id")
         .agg(F.min("processing_date").alias("processing_date"))
     )
-    joined = instances.join(present, "instance_id", "left").join(
-        per_instance.drop("processing_date"), "instance_id", "left"
+    return instances.join(wide, "instance_id", "left").select(
+        "instance_id",
+        "processing_date",
+        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in ENGAGEMENT_COLUMNS],
     )
-    out = [F.col("instance_id"), F.col("processing_date")]
-    for m, names in ENGAGEMENT_MEASURES:
-        choice = F.lit(None).cast("bigint")
-        for i in reversed(range(len(names))):
-            usable = F.array_contains(F.coalesce(F.col("_cols"), F.array().cast("array<string>")), names[i]) & (
-                F.coalesce(F.col(f"_bad_{m}_{i}"), F.lit(0)) == 0
-            )
-            choice = F.when(usable, F.coalesce(F.col(f"_sum_{m}_{i}"), F.lit(0))).otherwise(choice)
-        out.append(F.coalesce(choice, F.lit(0)).cast("bigint").alias(m))
-    return joined.select(*out)
 
 
 def _instance_positions(manifest: DataFrame) -> DataFrame:
@@ -239,11 +267,12 @@ def latest_by_min(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 def app_reports(manifest: DataFrame, lines: DataFrame, app_id: str) -> DataFrame:
     """Reports with some data row whose trimmed app id is ``app_id``."""
-    headers = segment_headers(lines)
-    resolved = headers.join(layout_columns(headers), "header").where(F.col("id_pos").isNotNull())
-    rows = data_lines(lines).join(resolved, "segment_path")
-    hits = rows.where(strip_text(_cell("id_pos")) == app_id).select("segment_path").distinct()
-    return manifest.join(hits, "segment_path", "left_semi").select("report_id").distinct()
+    return _app_reports(parsed_lines(manifest, lines), app_id)
+
+
+def _app_reports(parsed: DataFrame, app_id: str) -> DataFrame:
+    hits = parsed.where(F.col("id_pos").isNotNull() & (strip_text(_cell("id_pos")) == app_id))
+    return hits.select("report_id").distinct()
 
 
 def store_daily(manifest: DataFrame, lines: DataFrame, app_id: str = DEFAULT_APP_ID) -> DataFrame:
@@ -254,10 +283,12 @@ def store_daily(manifest: DataFrame, lines: DataFrame, app_id: str = DEFAULT_APP
     that has one, and stays NULL (absent) when none has, so a merge keeps
     stored values.
     """
-    reports = app_reports(manifest, lines, app_id)
+    segs = segments(manifest, lines)
+    parsed = data_lines(lines).join(segs, "segment_path")
+    reports = _app_reports(parsed, app_id)
     positions = _instance_positions(manifest)
-    downloads = _first_listed_per_day(first_time_downloads(manifest, lines, app_id), positions, reports)
-    engagement = _first_listed_per_day(store_engagement_totals(manifest, lines, app_id), positions, reports)
+    downloads = _first_listed_per_day(_first_time_downloads(parsed, app_id), positions, reports)
+    engagement = _first_listed_per_day(_engagement_totals(manifest, segs, parsed, app_id), positions, reports)
     joined = downloads.select("processing_date", "data_date", "downloads").join(
         engagement.select("processing_date", *ENGAGEMENT_COLUMNS).withColumn("_has", F.lit(True)),
         "processing_date",

@@ -42,9 +42,9 @@ def test_stopped_write_is_finished_on_next_merge(spark, scratch):
     store = TableStore(spark, scratch)
     store.upsert(SPEC, _counts(spark, [(D1, "a", 5, 2)]))
     # Stage a merge without committing it, as a write that stopped half way would leave it.
-    pending = f"{scratch}/_pending/{SPEC.name}/00000000000000000001-stopped"
+    run = f"{scratch}/_pending/{SPEC.name}/00000000000000000001-stopped"
     staged = _counts(spark, [(D2, "a", 3, 1)]).withColumn("updated_at", F.current_timestamp())
-    staged.write.parquet(pending)
+    staged.write.parquet(f"{run}/merged")
     store.upsert(SPEC, _counts(spark, [(D3, "c", 2, 2)]))
     assert _table(store) == [(D1, "a", 5, 2), (D2, "a", 3, 1), (D3, "c", 2, 2)]
 
