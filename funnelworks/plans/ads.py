@@ -561,3 +561,29 @@ def cost_per_install_by_channel(pages: DataFrame) -> DataFrame:
 def cost_per_install_by_channel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cost per install of the channels that report installs."""
     return cost_per_install_by_channel(read_landed(spark, base_dir, "ad_pages"))
+
+
+def keyword_weekly_trend(keywords: DataFrame) -> DataFrame:
+    """Per week (starting Monday) and keyword: summed metrics and cost per tap recomputed."""
+    weekly = keywords.groupBy(F.date_trunc("week", "date").cast("date").alias("week_start"), "keyword").agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("taps").alias("taps"),
+        F.sum("installs").alias("installs"),
+        F.sum("spend").cast("decimal(12,2)").alias("spend"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return weekly.select(
+        "week_start",
+        "keyword",
+        "impressions",
+        "taps",
+        "installs",
+        "spend",
+        _ratio(F.col("spend"), F.col("taps"), 2).cast("decimal(10,2)").alias("cpt"),
+        "days",
+    )
+
+
+def keyword_weekly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly keyword trend from the current search-ad pages."""
+    return keyword_weekly_trend(_keywords(spark, base_dir))

@@ -91,6 +91,29 @@ def window_shards(events: DataFrame, target: dt.date, days: int) -> DataFrame:
     return final_rows(events).where(F.col("shard_date").between(F.lit(start), F.lit(target)))
 
 
+def event_shard_scan(
+    events: DataFrame,
+    kind: str = "final",
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+) -> DataFrame:
+    """Rows of the day tables of one kind (``final``, ``intraday`` or ``best`` per day)
+    whose day lies in the inclusive range ``[start, end]`` (open ends allowed).
+
+    The range is on the partition column, so a partitioned export reads only
+    the day tables in range.
+    """
+    if kind == "best":
+        rows = best_shard_rows(events)
+    else:
+        rows = events.where(F.col("shard_kind") == kind)
+    if start is not None:
+        rows = rows.where(F.col("shard_date") >= F.lit(as_date(start)))
+    if end is not None:
+        rows = rows.where(F.col("shard_date") <= F.lit(as_date(end)))
+    return rows
+
+
 def best_shard_rows(events: DataFrame) -> DataFrame:
     """Per day table date, the final table's rows if it exists, else the intraday one's.
 
@@ -578,3 +601,43 @@ SELECT a.user_pseudo_id, g.city, g.region, g.country, a.first_seen_date, a.last_
        CASE WHEN a.last_seen_date >= DATE '2026-03-01' THEN 'Active' ELSE 'Churned' END AS current_status
 FROM agg a JOIN geo g USING (user_pseudo_id)
 """
+
+COUNTRY_USER_BREAKDOWN_SQL = f"""
+WITH b AS ({USER_BEHAVIOR_SQL})
+SELECT country, COUNT(*)::BIGINT AS devices, SUM(total_events)::BIGINT AS events,
+       (COUNT(*) FILTER (WHERE journey_stage = 'Fully Activated'))::BIGINT AS fully_activated,
+       SUM(days_actually_active)::BIGINT AS active_days
+FROM b GROUP BY country
+"""
+
+BEHAVIOR_STAGE_FUNNEL_SQL = f"""
+WITH b AS ({USER_BEHAVIOR_SQL}),
+steps(step, stage) AS (VALUES (0, 'Bounced'), (1, 'Onboarding Only'), (2, 'Reached Login'),
+                              (3, 'Reached OTP'), (4, 'Health Profile Done'), (5, 'Fully Activated')),
+per AS (SELECT s.step, s.stage, COUNT(b.user_pseudo_id)::BIGINT AS devices
+        FROM steps s LEFT JOIN b ON b.journey_stage = s.stage GROUP BY 1, 2)
+SELECT step, stage, devices,
+       (SUM(devices) OVER (ORDER BY step DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS reached
+FROM per
+"""
+
+SIGNUP_COHORT_RETENTION_SQL = """
+WITH best AS (
+  SELECT shard_date, CASE WHEN bool_or(shard_kind = 'final') THEN 'final' ELSE 'intraday' END AS kind
+  FROM app_events GROUP BY 1
+), rows AS (
+  SELECT e.user_pseudo_id AS u, CAST(make_timestamp(e.event_timestamp) AS DATE) AS d
+  FROM app_events e JOIN best b ON e.shard_date = b.shard_date AND e.shard_kind = b.kind
+  WHERE e.user_pseudo_id IS NOT NULL
+), firsts AS (
+  SELECT u, MIN(d) AS f FROM rows GROUP BY u
+), offs AS (
+  SELECT DISTINCT r.u, CAST(date_trunc('week', f.f) AS DATE) AS cw, CAST((r.d - f.f) // 7 AS INT) AS k
+  FROM rows r JOIN firsts f USING (u)
+), c AS (
+  SELECT cw, k, COUNT(*) AS n FROM offs GROUP BY 1, 2
+)
+SELECT cw AS cohort_week, k AS week_offset,
+       (MAX(n) FILTER (WHERE k = 0) OVER (PARTITION BY cw))::BIGINT AS cohort_size, n::BIGINT AS retained
+FROM c
+"""

@@ -17,4 +17,8 @@ STATEMENTS: dict[str, str] = {
     "user_behavior_job": events.USER_BEHAVIOR_SQL,
     "video_retention_curve": views.VIDEO_RETENTION_CURVE_SQL,
     "audience_age_bands": views.AUDIENCE_AGE_BANDS_SQL,
+    "video_views_daily": views.VIDEO_VIEWS_DAILY_SQL,
+    "country_user_breakdown": events.COUNTRY_USER_BREAKDOWN_SQL,
+    "behavior_stage_funnel": events.BEHAVIOR_STAGE_FUNNEL_SQL,
+    "signup_cohort_retention": events.SIGNUP_COHORT_RETENTION_SQL,
 }

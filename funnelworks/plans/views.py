@@ -136,3 +136,36 @@ SELECT age_band, views,
        CASE WHEN SUM(views) OVER () > 0 THEN 100.0 * views / SUM(views) OVER () ELSE 0.0 END AS pct
 FROM counted
 """
+
+
+def video_views_daily(views: DataFrame) -> DataFrame:
+    """Per UTC day of the watch log: views, watch time in minutes (1 place) and distinct videos watched.
+
+    Views without a watch time count as views and add no watch time.
+    """
+    return (
+        views.groupBy(F.to_date("viewed_at").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("views"),
+            F.coalesce(F.sum("watched_seconds"), F.lit(0.0)).alias("_seconds"),
+            F.count_distinct("video_id").alias("videos"),
+        )
+        .select(
+            "date",
+            "views",
+            (F.col("_seconds").cast("decimal(20,3)") / F.lit(60)).cast("decimal(14,1)").alias("watch_time_min"),
+            "videos",
+        )
+    )
+
+
+def video_views_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals of the watch log."""
+    return video_views_daily(read_landed(spark, base_dir, "video_views"))
+
+VIDEO_VIEWS_DAILY_SQL = """
+SELECT CAST(viewed_at AS DATE) AS date, COUNT(*)::BIGINT AS views,
+       CAST(CAST(COALESCE(SUM(watched_seconds), 0) AS DECIMAL(20,3)) / 60 AS DECIMAL(14,1)) AS watch_time_min,
+       COUNT(DISTINCT video_id)::BIGINT AS videos
+FROM video_views GROUP BY 1
+"""

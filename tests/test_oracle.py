@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from tests.helpers import assert_same_rows
 from funnelworks.plans import events, oracle, views
 
 JOBS = {
@@ -16,6 +16,10 @@ JOBS = {
     "user_behavior_job": events.user_behavior_job,
     "video_retention_curve": views.video_retention_curve_job,
     "audience_age_bands": views.audience_age_bands_job,
+    "video_views_daily": views.video_views_daily_job,
+    "country_user_breakdown": events.country_user_breakdown_job,
+    "behavior_stage_funnel": events.behavior_stage_funnel_job,
+    "signup_cohort_retention": events.signup_cohort_retention_job,
 }
 
 

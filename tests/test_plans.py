@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of
+from tests.helpers import rows_of
 from funnelworks.plans import ads, dashboard, events, journey, social, store_reports, studio, video, views
 from funnelworks.sources import read_landed
 

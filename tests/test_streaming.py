@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of
+from tests.helpers import rows_of
 from funnelworks.plans import ads, events, journey
 from funnelworks.session import fresh_folder
 from funnelworks.sources import read_landed
