@@ -587,3 +587,112 @@ def keyword_weekly_trend(keywords: DataFrame) -> DataFrame:
 def keyword_weekly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly keyword trend from the current search-ad pages."""
     return keyword_weekly_trend(_keywords(spark, base_dir))
+
+
+# -- reference SQL (DuckDB, landed tables as views) ---------------------------
+
+# Current pages of one source: the latest fetch per (account, report day) and,
+# per page number, the largest page id.
+_CURRENT_PAGES_SQL = """
+p AS (SELECT * FROM ad_pages WHERE source = '{source}'),
+latest AS (SELECT account_id, report_date, MAX(fetched_at) AS f FROM p GROUP BY 1, 2),
+cur AS (
+  SELECT MAX(p.page_id) AS page_id FROM p
+  JOIN latest l ON p.account_id = l.account_id AND p.report_date = l.report_date AND p.fetched_at = l.f
+  GROUP BY p.account_id, p.report_date, p.fetched_at, p.page_no
+),
+items AS (
+  SELECT p.account_id, p.report_date, unnest(CAST(json_extract(p.body, '{path}') AS JSON[])) AS it
+  FROM p JOIN cur USING (page_id)
+)"""
+
+
+def _whole_sql(path: str, item: str = "it") -> str:
+    return f"COALESCE(CAST(trunc(TRY_CAST(trim(json_extract_string({item}, '{path}')) AS DOUBLE)) AS BIGINT), 0)"
+
+
+def _money_sql(path: str, scale: int = 2, item: str = "it") -> str:
+    return f"COALESCE(TRY_CAST(trim(json_extract_string({item}, '{path}')) AS DECIMAL(18,{scale})), 0)"
+
+
+def _day_sql(path: str, item: str = "it") -> str:
+    return f"TRY_CAST(substr(json_extract_string({item}, '{path}'), 1, 10) AS DATE)"
+
+
+SEARCH_ADS_KEYWORDS_SQL = f"""
+WITH {_CURRENT_PAGES_SQL.format(source="search_ads", path="$.data.reportingDataResponse.row")},
+typed AS (
+  SELECT report_date AS date,
+         COALESCE(json_extract_string(it, '$.metadata.keywordText'), '(unknown)') AS keyword,
+         {_whole_sql("$.total.impressions")} AS impressions, {_whole_sql("$.total.taps")} AS taps,
+         {_whole_sql("$.total.installs")} AS installs,
+         {_money_sql("$.total.localSpend.amount")} AS spend, {_money_sql("$.total.avgCPT.amount")} AS cpt
+  FROM items
+)
+SELECT date, keyword, SUM(impressions)::BIGINT AS impressions, SUM(taps)::BIGINT AS taps,
+       SUM(installs)::BIGINT AS installs, SUM(spend)::DECIMAL(10,2) AS spend,
+       CASE WHEN COUNT(*) = 1 THEN MAX(cpt)
+            WHEN SUM(taps) > 0 THEN ROUND(SUM(spend) / SUM(taps), 2)
+            ELSE 0 END::DECIMAL(10,2) AS cpt
+FROM typed GROUP BY 1, 2
+"""
+
+GOOGLE_ADS_SQL = f"""
+WITH {_CURRENT_PAGES_SQL.format(source="google_ads", path="$.results")},
+typed AS (
+  SELECT report_date, {_day_sql("$.segments.date")} AS date,
+         json_extract_string(it, '$.campaign.status') AS status,
+         json_extract_string(it, '$.campaign.name') AS campaign,
+         {_whole_sql("$.metrics.impressions")} AS impressions, {_whole_sql("$.metrics.clicks")} AS clicks,
+         ROUND(CAST({_whole_sql("$.metrics.cost_micros")} AS DECIMAL(38,6)) / 1000000, 2) AS spend,
+         {_whole_sql("$.metrics.conversions")} AS conversions
+  FROM items
+)
+SELECT date, campaign, SUM(impressions)::BIGINT AS impressions, SUM(clicks)::BIGINT AS clicks,
+       SUM(spend)::DECIMAL(10,2) AS spend, SUM(conversions)::BIGINT AS conversions
+FROM typed WHERE status = 'ENABLED' AND date = report_date
+GROUP BY 1, 2
+"""
+
+META_ADS_SQL = f"""
+WITH {_CURRENT_PAGES_SQL.format(source="meta_ads", path="$.data")},
+typed AS (
+  SELECT COALESCE({_day_sql("$.date_start")}, report_date) AS date,
+         COALESCE(json_extract_string(it, '$.campaign_name'), '(unknown)') AS campaign,
+         {_whole_sql("$.impressions")} AS impressions, {_whole_sql("$.clicks")} AS clicks,
+         {_money_sql("$.spend")} AS spend, {_whole_sql("$.reach")} AS reach, {_money_sql("$.cpm")} AS cpm
+  FROM items
+)
+SELECT date, campaign, SUM(impressions)::BIGINT AS impressions, SUM(clicks)::BIGINT AS clicks,
+       SUM(spend)::DECIMAL(10,2) AS spend, SUM(reach)::BIGINT AS reach,
+       CASE WHEN COUNT(*) = 1 THEN MAX(cpm)
+            WHEN SUM(impressions) > 0 THEN ROUND(SUM(spend) * 1000 / SUM(impressions), 2)
+            ELSE 0 END::DECIMAL(10,2) AS cpm
+FROM typed GROUP BY 1, 2
+"""
+
+REDDIT_ADS_SQL = f"""
+WITH {_CURRENT_PAGES_SQL.format(source="reddit_ads", path="$.data")},
+flat AS (
+  SELECT CASE WHEN json_extract(it, '$.attributes') IS NOT NULL
+                   AND json_type(json_extract(it, '$.attributes')) <> 'NULL'
+              THEN json_extract(it, '$.attributes') ELSE it END AS f
+  FROM items WHERE trim(account_id) <> ''
+),
+typed AS (
+  SELECT {_day_sql("$.date", "f")} AS d1, NULLIF(json_extract_string(f, '$.date'), '') AS t1,
+         {_day_sql("$.date_start", "f")} AS d2,
+         json_extract_string(f, '$.campaign_id') AS campaign_id,
+         COALESCE(json_extract_string(f, '$.campaign_name'), '') AS campaign_name,
+         {_whole_sql("$.impressions", "f")} AS impressions, {_whole_sql("$.clicks", "f")} AS clicks,
+         {_money_sql("$.spend", 2, "f")} AS spend_usd,
+         {_money_sql("$.ecpm", 4, "f")} AS cpm, {_money_sql("$.ecpc", 4, "f")} AS cpc
+  FROM flat
+)
+SELECT CASE WHEN t1 IS NOT NULL THEN d1 ELSE d2 END AS date, campaign_id,
+       arg_max(campaign_name, campaign_name) AS campaign_name,
+       SUM(impressions)::BIGINT AS impressions, SUM(clicks)::BIGINT AS clicks,
+       SUM(spend_usd)::DECIMAL(10,2) AS spend_usd,
+       arg_max(cpm, campaign_name)::DECIMAL(10,4) AS cpm, arg_max(cpc, campaign_name)::DECIMAL(10,4) AS cpc
+FROM typed GROUP BY 1, 2
+"""

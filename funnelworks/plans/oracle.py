@@ -6,7 +6,7 @@ returns the same rows as the matching job; tests compare the two.
 
 from __future__ import annotations
 
-from funnelworks.plans import events, views
+from funnelworks.plans import ads, events, views
 
 STATEMENTS: dict[str, str] = {
     "event_counts_job": events.EVENT_COUNTS_SQL,
@@ -21,4 +21,8 @@ STATEMENTS: dict[str, str] = {
     "country_user_breakdown": events.COUNTRY_USER_BREAKDOWN_SQL,
     "behavior_stage_funnel": events.BEHAVIOR_STAGE_FUNNEL_SQL,
     "signup_cohort_retention": events.SIGNUP_COHORT_RETENTION_SQL,
+    "search_ads_keywords_job": ads.SEARCH_ADS_KEYWORDS_SQL,
+    "google_ads_job": ads.GOOGLE_ADS_SQL,
+    "meta_ads_job": ads.META_ADS_SQL,
+    "reddit_ads_job": ads.REDDIT_ADS_SQL,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows
-from funnelworks.plans import events, oracle, views
+from funnelworks.plans import ads, events, oracle, views
 
 JOBS = {
     "event_counts_job": events.event_counts_job,
@@ -20,11 +20,15 @@ JOBS = {
     "country_user_breakdown": events.country_user_breakdown_job,
     "behavior_stage_funnel": events.behavior_stage_funnel_job,
     "signup_cohort_retention": events.signup_cohort_retention_job,
+    "search_ads_keywords_job": ads.search_ads_keywords_job,
+    "google_ads_job": ads.google_ads_job,
+    "meta_ads_job": ads.meta_ads_job,
+    "reddit_ads_job": ads.reddit_ads_job,
 }
 
 
 @pytest.mark.parametrize("name", sorted(oracle.STATEMENTS))
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_query_matches_reference_sql(spark, data_root, name, folder):
     base = f"{data_root}/{folder}"
     assert_same_rows(JOBS[name](spark, base), oracle.STATEMENTS[name], base)
