@@ -6,7 +6,7 @@ returns the same rows as the matching job; tests compare the two.
 
 from __future__ import annotations
 
-from funnelworks.plans import ads, events, views
+from funnelworks.plans import ads, events, video, views
 
 STATEMENTS: dict[str, str] = {
     "event_counts_job": events.EVENT_COUNTS_SQL,
@@ -25,4 +25,5 @@ STATEMENTS: dict[str, str] = {
     "google_ads_job": ads.GOOGLE_ADS_SQL,
     "meta_ads_job": ads.META_ADS_SQL,
     "reddit_ads_job": ads.REDDIT_ADS_SQL,
+    "channel_daily_job": video.CHANNEL_DAILY_SQL,
 }

@@ -255,3 +255,49 @@ def first_channel(channel: DataFrame) -> DataFrame:
     """Rows of the channel with the smallest id (a one-row filter, broadcast)."""
     smallest = channel.agg(F.min("channel_id").alias("channel_id"))
     return channel.join(F.broadcast(smallest), "channel_id", "left_semi")
+
+
+# -- reference SQL (DuckDB, landed tables as views) ---------------------------
+
+CHANNEL_DAILY_SQL = """
+WITH runs AS (
+  SELECT MAX(report_page_id) AS report_page_id FROM video_reports GROUP BY channel_id, fetched_at, report
+), rows AS (
+  SELECT v.channel_id, v.fetched_at, v.report, v.report_page_id,
+         list_transform(v.column_headers, lambda h: h.name) AS names,
+         unnest(v.rows) AS vals, generate_subscripts(v.rows, 1) AS row_no
+  FROM video_reports v JOIN runs USING (report_page_id)
+), daily AS (
+  SELECT channel_id, fetched_at, report_page_id, row_no,
+         TRY_CAST(substr(vals[list_position(names, 'day')], 1, 10) AS DATE) AS date,
+         CAST(trunc(TRY_CAST(vals[list_position(names, 'views')] AS DOUBLE)) AS BIGINT) AS views,
+         TRY_CAST(vals[list_position(names, 'estimatedMinutesWatched')] AS DECIMAL(12,1)) AS watch_time_min,
+         COALESCE(CAST(trunc(TRY_CAST(vals[list_position(names, 'subscribersGained')] AS DOUBLE)) AS BIGINT), 0)
+           - COALESCE(CAST(trunc(TRY_CAST(vals[list_position(names, 'subscribersLost')] AS DOUBLE)) AS BIGINT), 0)
+           AS subscribers
+  FROM rows WHERE report = 'channel_daily'
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY channel_id, date
+                                 ORDER BY fetched_at DESC, report_page_id DESC, row_no DESC) AS rn
+    FROM daily WHERE date IS NOT NULL) WHERE rn = 1
+), impressions AS (
+  SELECT * FROM (
+    SELECT channel_id, fetched_at, date, impressions, ctr,
+           row_number() OVER (PARTITION BY channel_id, fetched_at, date ORDER BY row_no DESC) AS rn
+    FROM (
+      SELECT channel_id, fetched_at, row_no,
+             TRY_CAST(substr(vals[list_position(names, 'day')], 1, 10) AS DATE) AS date,
+             CAST(trunc(TRY_CAST(vals[list_position(names, 'videoThumbnailImpressions')] AS DOUBLE)) AS BIGINT)
+               AS impressions,
+             ROUND(TRY_CAST(vals[list_position(names, 'videoThumbnailImpressionsClickRate')] AS DECIMAL(38,18))
+               * 100, 2) AS ctr
+      FROM rows WHERE report = 'channel_impressions' AND list_contains(names, 'day'))
+    WHERE date IS NOT NULL) WHERE rn = 1
+)
+SELECT l.channel_id, l.date, COALESCE(l.views, 0) AS views, COALESCE(i.impressions, 0) AS impressions,
+       COALESCE(i.ctr, 0)::DECIMAL(6,2) AS ctr, COALESCE(l.watch_time_min, 0)::DECIMAL(12,1) AS watch_time_min,
+       l.subscribers
+FROM latest l LEFT JOIN impressions i
+  ON i.channel_id = l.channel_id AND i.fetched_at = l.fetched_at AND i.date = l.date
+"""

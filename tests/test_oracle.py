@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows
-from funnelworks.plans import ads, events, oracle, views
+from funnelworks.plans import ads, events, oracle, video, views
 
 JOBS = {
     "event_counts_job": events.event_counts_job,
@@ -24,6 +24,7 @@ JOBS = {
     "google_ads_job": ads.google_ads_job,
     "meta_ads_job": ads.meta_ads_job,
     "reddit_ads_job": ads.reddit_ads_job,
+    "channel_daily_job": video.channel_daily_job,
 }
 
 
