@@ -166,7 +166,23 @@ class TableStore:
         """
         if not self.exists(spec):
             return self.spark.createDataFrame([], spec.schema)
-        df = self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        return self._typed(spec, self.spark.read.schema(spec.schema).parquet(self.path(spec)))
+
+    def read_partitions(self, spec: TableSpec, values: list) -> DataFrame:
+        """The stored rows of the given partition values only.
+
+        Only those partition folders are listed and read, so a merge into a
+        table with years of daily partitions touches just the days it changes.
+        """
+        root = self.path(spec)
+        paths = [f"{root}/{spec.partition_by}={v}" for v in values]
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
+            return self.spark.createDataFrame([], spec.schema)
+        df = self.spark.read.schema(spec.schema).option("basePath", root).parquet(*paths)
+        return self._typed(spec, df)
+
+    def _typed(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         cols = []
         for name, dtype, default in spec.columns:
             c = F.col(name)
@@ -217,15 +233,16 @@ class TableStore:
         run = self._new_run(spec)
         batch.write.parquet(f"{run}/batch")
         staged = self.spark.read.schema(batch.schema).parquet(f"{run}/batch")
-        existing = self.read(spec)
         part = spec.partition_by
         if part:
             touched = [r[0] for r in staged.select(part).distinct().collect()]
             if not touched:
                 return self.read(spec)
-            existing = existing.where(F.col(part).isin(touched))
+            existing = self.read_partitions(spec, touched)
         elif staged.isEmpty():
             return self.read(spec)
+        else:
+            existing = self.read(spec)
         merged = _merge(spec, staged, existing, stamp, keep_when_null, newer)
         return self._stage_and_commit(spec, merged, run)
 
