@@ -110,18 +110,17 @@ def conform(
 
 
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows whose key repeats or holds a NULL."""
-    w_count = F.count(F.lit(1)).over(_window(key))
+    """Rows whose key holds a NULL or repeats.
+
+    Repeats are counted with a grouped aggregate (combined map-side) and joined
+    back, so a key with many rows is never gathered into one task.
+    """
     null_key = F.lit(False)
     for k in key:
         null_key = null_key | F.col(k).isNull()
-    return df.withColumn("_repeats", w_count).where(null_key | (F.col("_repeats") > 1)).drop("_repeats")
-
-
-def _window(key: Sequence[str]):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*key)
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    dupes = df.join(repeated, list(key), "left_semi")
+    return df.where(null_key).unionByName(dupes)
 
 
 @dataclass

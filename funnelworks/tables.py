@@ -358,7 +358,3 @@ CHANNEL_METRICS = TableSpec(
     partition_by="date",
 )
 
-
-def output_columns(spec: TableSpec) -> list[str]:
-    """The data columns of a stored table, without audit stamps."""
-    return spec.data_columns

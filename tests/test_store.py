@@ -104,3 +104,11 @@ def test_old_files_read_new_columns_as_default(spark, scratch):
     store.upsert(spec, new)
     got = sorted(tuple(r) for r in store.read(spec).select("video_id", "date", "views", "likes", "comments").collect())
     assert got == [("v", D1, 10, 0, 0), ("v", D2, 11, 4, 2)]
+
+
+def test_key_violations_lists_null_and_repeated_keys(spark):
+    from funnelworks.operators.store import key_violations
+
+    df = _counts(spark, [(D1, "a", 1, 1), (D1, "a", 2, 1), (D1, None, 3, 1), (D2, "b", 4, 1)])
+    got = sorted((r.event_name or "", r.event_count) for r in key_violations(df, ["date", "event_name"]).collect())
+    assert got == [("", 3), ("a", 1), ("a", 2)]
