@@ -6,7 +6,7 @@ returns the same rows as the matching job; tests compare the two.
 
 from __future__ import annotations
 
-from funnelworks.plans import ads, events, video, views
+from funnelworks.plans import ads, events, social, store_reports, video, views
 
 STATEMENTS: dict[str, str] = {
     "event_counts_job": events.EVENT_COUNTS_SQL,
@@ -26,4 +26,8 @@ STATEMENTS: dict[str, str] = {
     "meta_ads_job": ads.META_ADS_SQL,
     "reddit_ads_job": ads.REDDIT_ADS_SQL,
     "channel_daily_job": video.CHANNEL_DAILY_SQL,
+    "store_header_layouts": store_reports.STORE_HEADER_LAYOUTS_SQL,
+    "store_lines_quarantine": store_reports.STORE_LINES_QUARANTINE_SQL,
+    "meta_page_job": social.META_PAGE_DAILY_SQL,
+    "tiktok_account_job": social.TIKTOK_ACCOUNT_DAILY_SQL,
 }

@@ -332,3 +332,48 @@ def tiktok_daily_deltas(snapshots: DataFrame) -> DataFrame:
 def tiktok_daily_deltas_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily changes of the short-video counters."""
     return tiktok_daily_deltas(tiktok_videos(read_landed(spark, base_dir, "social_pages")))
+
+
+# -- reference SQL (DuckDB, landed tables as views) ---------------------------
+
+_LATEST_SOCIAL_PAGE_SQL = """
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, report_date ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM social_pages WHERE source = '{source}') WHERE rn = 1
+)"""
+
+
+def _page_metric_sql(name: str, column: str) -> str:
+    return (
+        f"COALESCE(arg_max(CAST(trunc(TRY_CAST(json_extract_string(it, '$.values[0].value') AS DOUBLE)) AS BIGINT), i) "
+        f"FILTER (WHERE json_extract_string(it, '$.name') = '{name}'), 0)::BIGINT AS {column}"
+    )
+
+
+META_PAGE_DAILY_SQL = f"""
+WITH {_LATEST_SOCIAL_PAGE_SQL.format(source="facebook_page_insights")},
+arrays AS (SELECT account_id, report_date, CAST(json_extract(body, '$.data') AS JSON[]) AS arr FROM cur),
+items AS (
+  SELECT account_id, report_date, unnest(arr) AS it, generate_subscripts(arr, 1) AS i
+  FROM arrays WHERE len(arr) > 0
+)
+SELECT account_id, report_date AS date,
+       {_page_metric_sql("page_total_media_view_unique", "reach")},
+       {_page_metric_sql("page_media_view", "impressions")},
+       {_page_metric_sql("page_post_engagements", "engaged_users")},
+       {_page_metric_sql("page_views_total", "page_views")}
+FROM items GROUP BY 1, 2
+"""
+
+TIKTOK_ACCOUNT_DAILY_SQL = f"""
+WITH {_LATEST_SOCIAL_PAGE_SQL.format(source="tiktok_profile")}
+SELECT account_id, report_date AS date,
+       COALESCE(CAST(trunc(TRY_CAST(json_extract_string(body, '$.data.user.follower_count') AS DOUBLE)) AS BIGINT), 0)
+         AS followers,
+       COALESCE(CAST(trunc(TRY_CAST(json_extract_string(body, '$.data.user.likes_count') AS DOUBLE)) AS BIGINT), 0)
+         AS total_likes,
+       COALESCE(CAST(trunc(TRY_CAST(json_extract_string(body, '$.data.user.video_count') AS DOUBLE)) AS BIGINT), 0)
+         AS video_count
+FROM cur
+"""

@@ -386,3 +386,44 @@ def store_lines_quarantine(lines: DataFrame) -> DataFrame:
 def store_lines_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store data lines set aside as unreadable."""
     return store_lines_quarantine(read_landed(spark, base_dir, "store_lines"))
+
+
+# -- reference SQL (DuckDB, landed tables as views) ---------------------------
+
+_STRIP_SQL = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+STORE_HEADER_LAYOUTS_SQL = f"""
+WITH h AS (
+  SELECT segment_path,
+         array_to_string(list_transform(string_split(line, chr(9)), lambda c: {_STRIP_SQL.format(x="c")}), chr(9))
+           AS layout
+  FROM store_lines WHERE line_no = 0
+), names AS (
+  SELECT report_id, arg_min(report_name, position) AS report_name FROM store_manifest GROUP BY 1
+)
+SELECT m.report_id, h.layout, n.report_name, COUNT(*)::BIGINT AS segments,
+       MIN(m.processing_date) AS first_date, MAX(m.processing_date) AS last_date
+FROM store_manifest m JOIN h USING (segment_path) JOIN names n USING (report_id)
+GROUP BY 1, 2, 3
+"""
+
+STORE_LINES_QUARANTINE_SQL = f"""
+WITH h AS (
+  SELECT segment_path,
+         list_transform(string_split(line, chr(9)), lambda c: {_STRIP_SQL.format(x="c")}) AS header
+  FROM store_lines WHERE line_no = 0
+), d AS (
+  SELECT l.segment_path, l.line_no, string_split(l.line, chr(9)) AS cells, h.header
+  FROM store_lines l JOIN h USING (segment_path)
+  WHERE l.line_no > 0 AND {_STRIP_SQL.format(x="l.line")} <> ''
+), r AS (
+  SELECT segment_path, line_no,
+         CASE WHEN len(cells) <> len(header) THEN 'width'
+              WHEN NOT coalesce(regexp_matches(substr({_STRIP_SQL.format(x="cells[list_position(header, 'Date')]")}, 1, 10),
+                                               '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'), false)
+                   OR TRY_CAST(substr({_STRIP_SQL.format(x="cells[list_position(header, 'Date')]")}, 1, 10) AS DATE) IS NULL
+                THEN 'no_date' END AS reason
+  FROM d
+)
+SELECT segment_path, line_no, reason FROM r WHERE reason IS NOT NULL
+"""

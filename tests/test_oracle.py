@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows
-from funnelworks.plans import ads, events, oracle, video, views
+from funnelworks.plans import ads, events, oracle, social, store_reports, video, views
 
 JOBS = {
     "event_counts_job": events.event_counts_job,
@@ -25,6 +25,10 @@ JOBS = {
     "meta_ads_job": ads.meta_ads_job,
     "reddit_ads_job": ads.reddit_ads_job,
     "channel_daily_job": video.channel_daily_job,
+    "store_header_layouts": store_reports.store_header_layouts_job,
+    "store_lines_quarantine": store_reports.store_lines_quarantine_job,
+    "meta_page_job": social.meta_page_job,
+    "tiktok_account_job": social.tiktok_account_job,
 }
 
 
