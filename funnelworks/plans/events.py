@@ -352,9 +352,16 @@ def user_behavior(
     excluded_countries: Sequence[str] = EXCLUDED_COUNTRIES,
     excluded_devices: Sequence[str] = EXCLUDED_DEVICES,
     churn_days: int | None = None,
+    shard_slack_days: int | None = None,
 ) -> DataFrame:
     """One behaviour profile per device over ``[as_of - (window + 1), as_of - 1]`` (UTC dates).
 
+    The window is on the event time, not on the day tables, so by default every
+    day table is read. ``shard_slack_days`` bounds the scan for large exports:
+    only day tables from ``window start - shard_slack_days`` on are read, which
+    is exact as long as no row lands in a day table more than that many days
+    before its UTC event day.
+
     Rows come from the best day table per date. Test traffic is left out by
     city, country and device; rows with an unknown city, country or device are
     left out too. Location is that of the device's latest event (ties: smallest
@@ -365,6 +372,8 @@ def user_behavior(
     start = as_of - dt.timedelta(days=window_days + 1)
     end = as_of - dt.timedelta(days=1)
     churn_from = as_of - dt.timedelta(days=(window_days + 1) if churn_days is None else churn_days)
+    if shard_slack_days is not None:
+        events = events.where(F.col("shard_date") >= F.lit(start - dt.timedelta(days=shard_slack_days)))
     rows = best_shard_rows(events).select(
         "user_pseudo_id",
         "event_name",

@@ -67,3 +67,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 def test_unique_users_never_exceed_events(spark, sf001):
     df = events.all_event_counts(read_landed(spark, sf001, "app_events"))
     assert df.where("unique_users > event_count or event_count < 1").count() == 0
+
+
+def test_behavior_slack_bounds_the_scan_and_keeps_results(spark, sf001):
+    e = read_landed(spark, sf001, "app_events")
+    bounded = events.user_behavior(e, shard_slack_days=2)
+    assert "GreaterThanOrEqual(shard_date,2026-02-27)" in _plan(bounded)
+    assert rows_of(bounded.collect()) == rows_of(events.user_behavior(e).collect())
