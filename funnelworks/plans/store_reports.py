@@ -143,9 +143,73 @@ def _app_rows(rows: DataFrame, app_id: str) -> DataFrame:
     return rows.where(F.col("id_pos").isNull() | app.isNull() | (app == app_id) | (app == ""))
 
 
-def instance_rows(manifest: DataFrame, lines: DataFrame, app_id: str, names: Sequence[str]) -> DataFrame:
-    """Data rows of the DAILY instances whose report name contains one of ``names``, after the app filter."""
-    return _app_rows(parsed_lines(manifest, lines).where(_daily(names)), app_id)
+def line_facts(parsed: DataFrame, app_id: str) -> DataFrame:
+    """One pass over the parsed data lines, in long form, with one shared aggregation.
+
+    Each line yields the facts the store figures are built from:
+
+    * ``app``: its report carries the app id (``id`` is the report id);
+    * ``dl``: first-time download count of a daily downloads row on its data
+      date (``id`` the instance, ``day`` the data date);
+    * ``eng``: one fact per engagement alias column of a daily engagement row
+      (``id`` the instance, ``alias`` the column), with its value and whether
+      the cell is bad.
+
+    Facts are summed per (kind, id, alias, day, processing date), so each
+    consumer reads the same aggregated exchange instead of re-reading the lines.
+    """
+    app = strip_text(_cell("id_pos"))
+    app_row = F.col("id_pos").isNull() | app.isNull() | (app == app_id) | (app == "")
+    hit = F.col("id_pos").isNotNull() & (app == app_id)
+    data_date = iso_date_prefix(strip_text(_cell("date_pos")))
+    first_time = F.when(
+        F.col("type_pos").isNull() | strip_text(_cell("type_pos")).isin(list(FIRST_TIME_TYPES)),
+        whole_from_text(_cell("count_pos")),
+    )
+    is_dl = _daily([DOWNLOADS_NAME]) & app_row & F.col("count_pos").isNotNull() & data_date.isNotNull()
+    is_eng = _daily(ENGAGEMENT_NAMES) & app_row
+    names = F.array(*[F.lit(a) for _, group in ENGAGEMENT_MEASURES for a in group])
+
+    def fact(kind, ident, alias, day, n, bad):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            ident.cast("string").alias("id"),
+            alias.cast("string").alias("alias"),
+            day.cast("date").alias("day"),
+            F.col("processing_date").alias("pdate"),
+            n.cast("bigint").alias("n"),
+            bad.cast("bigint").alias("bad"),
+        )
+
+    none = F.lit(None)
+
+    def bad_cell(c):
+        t = strip_text(c)
+        return (t.isNotNull() & (t != "") & ~t.rlike(NUMBER_PATTERN)).cast("bigint")
+
+    eng_cells = F.filter(F.arrays_zip("header", "cells"), lambda c: F.array_contains(names, c["header"]))
+    empty = F.array().cast(
+        "array<struct<kind:string,id:string,alias:string,day:date,pdate:date,n:bigint,bad:bigint>>"
+    )
+    facts = F.concat(
+        F.when(hit, F.array(fact("app", F.col("report_id"), none, none, none, F.lit(0)))).otherwise(empty),
+        F.when(is_dl, F.array(fact("dl", F.col("instance_id"), none, data_date, first_time, F.lit(0)))).otherwise(
+            empty
+        ),
+        F.when(
+            is_eng,
+            F.transform(
+                eng_cells,
+                lambda c: fact("eng", F.col("instance_id"), c["header"], none, whole_from_text(c["cells"]), bad_cell(c["cells"])),
+            ),
+        ).otherwise(empty),
+    )
+    return (
+        parsed.select(F.explode(facts).alias("f"))
+        .select("f.*")
+        .groupBy("kind", "id", "alias", "day", "pdate")
+        .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    )
 
 
 def first_time_downloads(
@@ -158,22 +222,15 @@ def first_time_downloads(
     when the layout has no type column. An instance with no count column gives
     no row.
     """
-    return _first_time_downloads(parsed_lines(manifest, lines), app_id)
+    return _first_time_downloads(line_facts(parsed_lines(manifest, lines), app_id))
 
 
-def _first_time_downloads(parsed: DataFrame, app_id: str) -> DataFrame:
-    rows = _app_rows(parsed.where(_daily([DOWNLOADS_NAME])), app_id).where(F.col("count_pos").isNotNull())
-    typed = rows.select(
-        "instance_id",
-        "processing_date",
-        iso_date_prefix(strip_text(_cell("date_pos"))).alias("data_date"),
-        F.when(
-            F.col("type_pos").isNull() | strip_text(_cell("type_pos")).isin(list(FIRST_TIME_TYPES)),
-            whole_from_text(_cell("count_pos")),
-        ).alias("_n"),
-    ).where(F.col("data_date").isNotNull())
-    per_date = typed.groupBy("instance_id", "processing_date", "data_date").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("downloads")
+def _first_time_downloads(facts: DataFrame) -> DataFrame:
+    per_date = facts.where(F.col("kind") == "dl").select(
+        F.col("id").alias("instance_id"),
+        F.col("pdate").alias("processing_date"),
+        F.col("day").alias("data_date"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("downloads"),
     )
     newest = per_date.groupBy("instance_id").agg(
         F.max_by(F.struct("processing_date", "data_date", "downloads"), F.col("data_date")).alias("_r")
@@ -195,7 +252,9 @@ def store_engagement_totals(
     cells all read as numbers is summed (cells truncated toward zero); an alias
     with any bad cell is passed over, and no usable alias gives 0.
     """
-    return _engagement_totals(manifest, segments(manifest, lines), parsed_lines(manifest, lines), app_id)
+    segs = segments(manifest, lines)
+    facts = line_facts(data_lines(lines).join(segs, "segment_path"), app_id)
+    return _engagement_totals(manifest, segs, facts)
 
 
 def _alias_table(spark: SparkSession) -> DataFrame:
@@ -204,18 +263,12 @@ def _alias_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "measure string, priority int, alias string")
 
 
-def _engagement_totals(manifest: DataFrame, segs: DataFrame, parsed: DataFrame, app_id: str) -> DataFrame:
-    """Engagement totals in long form: one (instance, column) aggregate per alias column present."""
-    aliases = _alias_table(parsed.sparkSession)
+def _engagement_totals(manifest: DataFrame, segs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Engagement totals from the per-(instance, column) facts; presence from the instances' headers."""
+    aliases = _alias_table(facts.sparkSession)
     names = [a for _, group in ENGAGEMENT_MEASURES for a in group]
-    rows = _app_rows(parsed.where(_daily(ENGAGEMENT_NAMES)), app_id)
-    cells = rows.select("instance_id", F.explode(F.arrays_zip("header", "cells")).alias("c")).select(
-        "instance_id", F.col("c.header").alias("alias"), F.col("c.cells").alias("raw")
-    ).where(F.col("alias").isin(names))
-    text = strip_text(F.col("raw"))
-    bad = text.isNotNull() & (text != "") & ~text.rlike(NUMBER_PATTERN)
-    per_column = cells.groupBy("instance_id", "alias").agg(
-        F.count_if(bad).alias("_bad"), F.sum(whole_from_text(F.col("raw"))).alias("_sum")
+    per_column = facts.where(F.col("kind") == "eng").select(
+        F.col("id").alias("instance_id"), "alias", F.col("bad").alias("_bad"), F.col("n").alias("_sum")
     )
     # Presence comes from the instance's headers, so a column with no data rows still counts.
     present = (
@@ -267,12 +320,11 @@ def latest_by_min(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 def app_reports(manifest: DataFrame, lines: DataFrame, app_id: str) -> DataFrame:
     """Reports with some data row whose trimmed app id is ``app_id``."""
-    return _app_reports(parsed_lines(manifest, lines), app_id)
+    return _app_reports(line_facts(parsed_lines(manifest, lines), app_id))
 
 
-def _app_reports(parsed: DataFrame, app_id: str) -> DataFrame:
-    hits = parsed.where(F.col("id_pos").isNotNull() & (strip_text(_cell("id_pos")) == app_id))
-    return hits.select("report_id").distinct()
+def _app_reports(facts: DataFrame) -> DataFrame:
+    return facts.where(F.col("kind") == "app").select(F.col("id").alias("report_id")).distinct()
 
 
 def store_daily(manifest: DataFrame, lines: DataFrame, app_id: str = DEFAULT_APP_ID) -> DataFrame:
@@ -284,11 +336,11 @@ def store_daily(manifest: DataFrame, lines: DataFrame, app_id: str = DEFAULT_APP
     stored values.
     """
     segs = segments(manifest, lines)
-    parsed = data_lines(lines).join(segs, "segment_path")
-    reports = _app_reports(parsed, app_id)
+    facts = line_facts(data_lines(lines).join(segs, "segment_path"), app_id)
+    reports = _app_reports(facts)
     positions = _instance_positions(manifest)
-    downloads = _first_listed_per_day(_first_time_downloads(parsed, app_id), positions, reports)
-    engagement = _first_listed_per_day(_engagement_totals(manifest, segs, parsed, app_id), positions, reports)
+    downloads = _first_listed_per_day(_first_time_downloads(facts), positions, reports)
+    engagement = _first_listed_per_day(_engagement_totals(manifest, segs, facts), positions, reports)
     joined = downloads.select("processing_date", "data_date", "downloads").join(
         engagement.select("processing_date", *ENGAGEMENT_COLUMNS).withColumn("_has", F.lit(True)),
         "processing_date",
