@@ -74,3 +74,19 @@ def test_behavior_slack_bounds_the_scan_and_keeps_results(spark, sf001):
     bounded = events.user_behavior(e, shard_slack_days=2)
     assert "GreaterThanOrEqual(shard_date,2026-02-27)" in _plan(bounded)
     assert rows_of(bounded.collect()) == rows_of(events.user_behavior(e).collect())
+
+
+def test_day_table_scan_kinds(spark):
+    import datetime as dt
+
+    d1, d2, d3 = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    rows = [("20260301", 1, "e", "u", ("c", "r", "x"), [], kind, day) for kind, day in
+            [("final", d1), ("final", d2), ("intraday", d2), ("intraday", d3)]]
+    from funnelworks.sources.schemas import APP_EVENTS
+
+    df = spark.createDataFrame(rows, APP_EVENTS)
+    kinds = lambda kind, **kw: sorted((r.shard_kind, r.shard_date.day) for r in events.event_shard_scan(df, kind, **kw).collect())
+    assert kinds("final") == [("final", 1), ("final", 2)]
+    assert kinds("intraday", start=d3) == [("intraday", 3)]
+    assert kinds("best") == [("final", 1), ("final", 2), ("intraday", 3)]
+    assert kinds("best", start=d2, end=d2) == [("final", 2)]
