@@ -257,14 +257,37 @@ def daily_sessions_devices_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_sessions_devices(read_landed(spark, base_dir, "app_events"))
 
 
-def approx_daily_unique_users(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per event day over all final tables (HyperLogLog++)."""
-    rows = final_rows(read_landed(spark, base_dir, "app_events"))
-    return (
-        rows.select(yyyymmdd_to_date("event_date").alias("date"), "user_pseudo_id")
-        .groupBy("date")
-        .agg(F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("unique_users"))
+def approx_distinct(
+    rows: DataFrame, keys: list[str], column: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Distinct ``column`` values per ``keys``: a HyperLogLog++ estimate, exact for small groups.
+
+    One register collision costs a whole count, which is a large relative error
+    for a group of a few dozen values, so groups whose estimate is below
+    ``exact_below`` are recounted exactly: only their rows are kept (a semi-join
+    on the group keys) and counted with a two-phase distinct. Larger groups keep
+    the estimate, whose relative standard error is ``rsd``.
+    """
+    est = rows.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = (
+        rows.join(small, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct(column).cast("double").alias("_n"))
+    )
+    large = est.where(F.col("_est") >= exact_below).select(*keys, F.col("_est").cast("double").alias("_n"))
+    return large.unionByName(exact)
+
+
+def approx_daily_unique_users(
+    spark: SparkSession, base_dir: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct devices per event day over all final tables (see :func:`approx_distinct`)."""
+    rows = final_rows(read_landed(spark, base_dir, "app_events")).select(
+        yyyymmdd_to_date("event_date").alias("date"), "user_pseudo_id"
     )
+    counted = approx_distinct(rows, ["date"], "user_pseudo_id", rsd, exact_below)
+    return counted.select("date", F.col("_n").alias("unique_users"))
 
 
 # -- user properties ---------------------------------------------------------
@@ -323,14 +346,13 @@ def user_property_counts_job(
     return stored.select(*tables.USER_PROPERTY_COUNTS.data_columns)
 
 
-def approx_user_property_counts(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_user_property_counts(
+    spark: SparkSession, base_dir: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
     """Estimated distinct devices per day, property and non-empty value; no top-k cut."""
-    items = property_items(final_rows(read_landed(spark, base_dir, "app_events")))
-    return (
-        items.where(F.col("value") != "")
-        .groupBy("date", "property", "value")
-        .agg(F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("user_count"))
-    )
+    items = property_items(final_rows(read_landed(spark, base_dir, "app_events"))).where(F.col("value") != "")
+    counted = approx_distinct(items, ["date", "property", "value"], "user_pseudo_id", rsd, exact_below)
+    return counted.select("date", "property", "value", F.col("_n").alias("user_count"))
 
 
 # -- behaviour profiles ------------------------------------------------------
