@@ -282,12 +282,14 @@ def _steps(buckets: int) -> tuple[Callable, Callable, Callable]:
     return ask_phrases, ask_edges, removed
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Remove passages that an earlier document has too.
 
     Returns the columns of ``docs`` as the struct ``doc`` (without ``text``), ``kept`` (the
     remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).
 
+    Removal may cut through a character; ``whole_characters`` drops what is left of it.
+
     A null text is an empty one. Rows that repeat a key don't remove each other's text.
     Rows with a null key count as later than all others. An empty table stays empty.
     """
@@ -309,7 +311,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             own = gone[i:j]
             counts.append(int(own.sum()))
             spans.append(int((own[1:] & ~own[:-1]).sum() + own[:1].sum()))
-            kept.append(parsed.data[i:j][~own].tobytes() if counts[-1] else parsed.data[i:j].tobytes())
+            kept.append(parsed.data[i:j][~own].tobytes())
+            if whole_characters and counts[-1]:
+                kept[-1] = kept[-1].decode("utf-8", "ignore").encode()
         return pa.table(
             [table.column("doc"), pa.array(kept, pa.binary()), pa.array(np.diff(parsed.offsets)),
              pa.array(counts, pa.int64()), pa.array(spans, pa.int64())],
@@ -325,6 +329,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, schema)
 
 
+def documents_without_repeats(docs: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with their remaining text; ``n_chars``, if there, is counted anew."""
+    found = without_repeats(docs, whole_characters=True)
+    text = F.col("kept").cast("string")
+    own = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return found.select(*[own[c].alias(c) if c in own else F.col(f"doc.`{c}`") for c in docs.columns])
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document: its size, the bytes and runs removed, and a SHA-256 of what is left."""
     found = without_repeats(docs.select("doc_id", "text"))
