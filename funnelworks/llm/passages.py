@@ -35,7 +35,7 @@ from funnelworks.llm.textarrays import hash_sums, mixed, span_hashes, text_chunk
 
 PASSAGE = 50
 GRAM = 24
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 
 _ASK = "bucket int, block int, step int, hashes binary, checks binary, docs binary"
 _ANSWER = "block int, step int, bucket int, flags binary"
@@ -182,10 +182,10 @@ def _passage_ranks(data: np.ndarray) -> np.ndarray:
     value = np.concatenate((data, np.zeros(PASSAGE + 32, np.uint8))).astype(np.uint64)
     for bits in (8, 16, 32):
         value = (value[: -bits // 8] << np.uint64(bits)) | value[bits // 8 :]
-    _, rank = np.unique(value, return_inverse=True)
+    rank = np.unique(value, return_inverse=True)[1].astype(np.int32)
     for length in (8, 16):
         pair = rank[:-length].astype(np.int64) * (len(value) + 1) + rank[length:]
-        _, rank = np.unique(pair, return_inverse=True)
+        rank = np.unique(pair, return_inverse=True)[1].astype(np.int32)
     rest = PASSAGE - 32
     pair = rank[:-rest].astype(np.int64) * (len(value) + 1) + rank[rest:]
     return np.unique(pair[:n], return_inverse=True)[1]

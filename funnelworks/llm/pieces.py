@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm.textarrays import hash_sums, mixed, span_hashes, text_chunks
+from funnelworks.llm.textarrays import hash_sums, mixed, small_batches, span_hashes, text_chunks
 
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
@@ -347,7 +347,8 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(numbers, pa.int32()))
                 yield pa.RecordBatch.from_arrays([keys, lists], names=["doc_id", "pieces"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, pieces array<int>")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return small_batches(texts).mapInArrow(encode, "doc_id bigint, pieces array<int>")
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:

@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm.labelled import crc_remainder, labelled_texts
-from funnelworks.llm.textarrays import hash_sums, mixed, span_hashes, text_chunks, word_spans, word_table
+from funnelworks.llm.textarrays import (
+    hash_sums,
+    mixed,
+    small_batches,
+    span_hashes,
+    text_chunks,
+    word_spans,
+    word_table,
+)
 
 #: Size of the word-vector table. It bounds what tasks send and the driver holds (2 MB).
 WORD_BUCKETS = 1 << 14
@@ -81,7 +89,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         return pa.table({"slice": table.column("slice")[:1], "sums": [total.astype(np.float32).tobytes()]})
 
     schema = "slice bigint, sums binary"
-    parts = docs.select("text").mapInArrow(partial, schema)
+    parts = small_batches(docs.select("text")).mapInArrow(partial, schema)
     some = F.floor(F.spark_partition_id() / 256)
     parts = parts.groupBy("slice", some).applyInArrow(added_by_group(added), schema)
     rows = parts.groupBy("slice").applyInArrow(added, schema).collect()
@@ -204,7 +212,7 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.mapInArrow(score, "doc_id bigint, score double, predicted int")
+    return small_batches(texts).mapInArrow(score, "doc_id bigint, score double, predicted int")
 
 
 def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm.components import checkpointed, components
+from funnelworks.llm.textarrays import small_batches
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -61,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], names=["doc_id", "bits"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(marks, "doc_id bigint, bits bigint")
+    return small_batches(texts).mapInArrow(marks, "doc_id bigint, bits bigint")
 
 
 def links(values: DataFrame) -> DataFrame:

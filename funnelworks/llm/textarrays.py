@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 19
 
@@ -19,6 +20,16 @@ _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, in a session that hands whole texts to Python a thousand rows at a time.
+
+    Spark's default of ten thousand suits short rows; whole documents would fill the
+    memory of both sides.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    return df
+
+
 def text_chunks(
     column: pa.Array, limit: int = CHUNK_BYTES
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

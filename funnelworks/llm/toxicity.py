@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm.labelled import crc_remainder, labelled_texts
-from funnelworks.llm.textarrays import hash_sums, mixed, span_hashes, text_chunks, word_spans, word_table
+from funnelworks.llm.textarrays import (
+    hash_sums,
+    mixed,
+    small_batches,
+    span_hashes,
+    text_chunks,
+    word_spans,
+    word_table,
+)
 
 SLOT_BITS = 20
 STEM_BYTES = 4
@@ -244,7 +252,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             )
 
     schema = "doc_id bigint, score double, predicted int, spans array<struct<start int, end int>>"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, schema)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return small_batches(texts).mapInArrow(score, schema)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, per_class: int = PER_CLASS) -> ToxicityModel:
@@ -272,4 +281,4 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             if parts:
                 yield batch.filter(pa.array(np.concatenate(parts) < 0.5))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return small_batches(docs).mapInArrow(keep, docs.schema)
