@@ -173,12 +173,11 @@ def _flags(answers: pa.Table, step: int, hashes: np.ndarray, buckets: int) -> np
     return flags
 
 
-def _passage_ranks(data: np.ndarray) -> np.ndarray:
-    """Rank of the passage at each place in the order of a suffix array cut at ``PASSAGE`` bytes.
+def _passage_ranks(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for the passage at each of ``places``, in the order of their suffix array.
 
     Ranks of 8 bytes are doubled to 16 and 32; two overlapping ones give the passage.
     """
-    n = len(data)
     value = np.concatenate((data, np.zeros(PASSAGE + 32, np.uint8))).astype(np.uint64)
     for bits in (8, 16, 32):
         value = (value[: -bits // 8] << np.uint64(bits)) | value[bits // 8 :]
@@ -187,8 +186,7 @@ def _passage_ranks(data: np.ndarray) -> np.ndarray:
         pair = rank[:-length].astype(np.int64) * (len(value) + 1) + rank[length:]
         rank = np.unique(pair, return_inverse=True)[1].astype(np.int32)
     rest = PASSAGE - 32
-    pair = rank[:-rest].astype(np.int64) * (len(value) + 1) + rank[rest:]
-    return np.unique(pair[:n], return_inverse=True)[1]
+    return rank[places].astype(np.int64) * (len(value) + 1) + rank[places + rest]
 
 
 @dataclass
@@ -203,8 +201,12 @@ class Edges:
     group: np.ndarray
 
 
-def _edge_passages(parsed: Parse, chosen: np.ndarray) -> Edges:
-    """Sort the passages of the ``chosen`` phrases by the suffix array of these phrases."""
+def _edge_passages(parsed: Parse, chosen: np.ndarray, sort: bool) -> Edges:
+    """The distinct passages of the ``chosen`` phrases, in the order of their first places.
+
+    With ``sort``, equal passages are found by the suffix array of the phrases. Once each has
+    its fingerprint, later steps find them again by that.
+    """
     start, count = parsed.start[chosen], parsed.end[chosen] - parsed.start[chosen]
     size = count + PASSAGE - 1
     begin = np.cumsum(size) - size
@@ -213,8 +215,13 @@ def _edge_passages(parsed: Parse, chosen: np.ndarray) -> Edges:
     phrase = np.repeat(np.arange(len(chosen)), count)
     place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     at = begin[phrase] + place
-    first, group = _first_seen(_passage_ranks(text)[at]) if len(at) else (at, at)
     sums = hash_sums(text)
+    marks = _passage_ranks(text, at) if sort else span_hashes(sums, at, at + PASSAGE)
+    first, group = _first_seen(marks)
+    order = np.argsort(first)
+    place_of = np.empty(len(first), np.int64)
+    place_of[order] = np.arange(len(first))
+    first, group = first[order], place_of[group]
     hashes = span_hashes(sums, at[first], at[first] + PASSAGE)
     halves = span_hashes(sums, at[first], at[first] + PASSAGE // 2)
     docs = parsed.keys[parsed.row[chosen]][phrase]
@@ -242,10 +249,9 @@ def _steps(buckets: int) -> tuple[Callable, Callable, Callable]:
     def ask_edges(table: pa.Table, answers: pa.Table) -> pa.Table:
         parsed = parse(_ordered(table))
         first, _, flags = differing(parsed, answers)
-        edges = _edge_passages(parsed, np.sort(first[flags == 2]))
-        order = np.argsort(edges.docs, kind="stable")
+        edges = _edge_passages(parsed, np.sort(first[flags == 2]), sort=True)
         block = table.column("block")[0].as_py()
-        return _asked(block, 2, edges.hashes[order], edges.checks[order], edges.docs[order], buckets)
+        return _asked(block, 2, edges.hashes, edges.checks, edges.docs, buckets)
 
     def removed(table: pa.Table, answers: pa.Table) -> tuple[pa.Table, Parse, np.ndarray]:
         table = _ordered(table)
@@ -258,10 +264,8 @@ def _steps(buckets: int) -> tuple[Callable, Callable, Callable]:
         np.add.at(cover, parsed.end[whole] + PASSAGE - 1, -1)
         chosen = np.sort(first[flags == 2])
         if len(chosen):
-            edges = _edge_passages(parsed, chosen)
-            order = np.argsort(edges.docs, kind="stable")
-            seen = np.zeros(len(order), bool)
-            seen[order] = _flags(answers, 2, edges.hashes[order], buckets) == 1
+            edges = _edge_passages(parsed, chosen, sort=False)
+            seen = _flags(answers, 2, edges.hashes, buckets) == 1
             docs = parsed.keys[parsed.row[chosen]][edges.phrase]
             gone = seen[edges.group] | (docs > edges.docs[edges.group])
             # The same phrase again in the same document loses the same passages.
