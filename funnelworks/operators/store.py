@@ -17,7 +17,9 @@ How a merge is written
    the touched partitions (dynamic partition overwrite), or over the whole
    table when it has no date partition. A first write into a table that does
    not exist yet goes straight to the table.
-4. A ``_COMMITTED`` marker in the run folder closes the staged merge. A later merge first
+4. A ``_COMMITTED`` marker in the run folder closes the staged merge, and the run folder is
+   deleted. While the files of an unpartitioned table are overwritten, readers get the
+   staged rows. A later merge first
    re-applies any staged merge that lacks its marker, so a write that stopped
    half way is finished before new work starts, without loss or double counting.
 """
@@ -163,9 +165,15 @@ class TableStore:
         Files written under an older schema, lacking columns added later, read
         those columns as their default.
         """
-        if not self.exists(spec):
+        path = self.path(spec) if self.exists(spec) else self._staged(spec)
+        if path is None:
             return self.spark.createDataFrame([], spec.schema)
-        return self._typed(spec, self.spark.read.schema(spec.schema).parquet(self.path(spec)))
+        return self._typed(spec, self.spark.read.schema(spec.schema).parquet(path))
+
+    def _staged(self, spec: TableSpec) -> str | None:
+        """The newest complete staged merge: the whole table while its files are being overwritten."""
+        runs = [f"{run}/merged" for run in self._children(f"{self.root}/_pending/{spec.name}")]
+        return next((path for path in reversed(runs) if self._exists(f"{path}/_SUCCESS")), None)
 
     def read_partitions(self, spec: TableSpec, values: list) -> DataFrame:
         """The stored rows of the given partition values only.
@@ -258,6 +266,7 @@ class TableStore:
     def _stage_and_commit(self, spec: TableSpec, merged: DataFrame, run: str) -> DataFrame:
         merged.write.mode("errorifexists").parquet(f"{run}/merged")
         self._commit(spec, run)
+        self._discard(run)
         return self.read(spec)
 
     def _commit(self, spec: TableSpec, run: str) -> None:
@@ -265,12 +274,17 @@ class TableStore:
         self._write(spec, staged)
         self._touch(f"{run}/_COMMITTED")
 
+    def _discard(self, run: str) -> None:
+        """Delete a run folder that this merge made, once its rows are in the table."""
+        fs, p = self._fs(run)
+        fs.delete(p, True)
+
     def _write(self, spec: TableSpec, rows: DataFrame) -> None:
         """Overwrite the partitions present in ``rows`` (the whole table when unpartitioned)."""
         rows = rows.select(*spec.all_columns)
         if spec.partition_by:
-            # One task per touched partition keeps one file per date.
-            rows = rows.repartition(F.col(spec.partition_by))
+            # Rows of a date go together; adaptive execution splits a date that is too large for one task.
+            rows = rows.hint("rebalance", F.col(spec.partition_by))
         w = rows.write.mode("overwrite")
         if spec.partition_by:
             w = w.option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition_by)
@@ -297,7 +311,7 @@ def _merge(
     )
     cond = None
     for k in spec.key:
-        e = F.col(f"b__{k}") == F.col(f"t__{k}")
+        e = F.col(f"b__{k}").eqNullSafe(F.col(f"t__{k}"))
         cond = e if cond is None else cond & e
     j = b.join(t, cond, "full_outer")
     in_batch = F.col("b__present").isNotNull()

@@ -9,6 +9,8 @@ into the stored tables. Cross-channel reports align the four tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +41,23 @@ def _whole(c: Column) -> Column:
     return F.coalesce(whole_from_text(c), F.lit(0).cast("bigint"))
 
 
-def _money(c: Column, scale: int = 2, precision: int = 10) -> Column:
+def _money(c: Column, scale: int = 2, precision: int = 18) -> Column:
     return F.coalesce(decimal_from_text(c, precision, scale), F.lit(0).cast(f"decimal({precision},{scale})"))
 
 
+def _quotient(num: Column, den: Column) -> Column:
+    """``num / den`` with 18 decimal places or more, so that rounding it once is exact.
+
+    Spark cuts a quotient's places when its operands are wide, and a second rounding
+    could then go up where the true value is below one half.
+    """
+    return num.cast("decimal(20,2)") / den.cast("decimal(20,0)")
+
+
 def _ratio(num: Column, den: Column, scale: int, factor: int = 1) -> Column:
     """``num / den * factor`` rounded half-up, 0 when ``den`` is 0."""
-    value = (num.cast("decimal(38,6)") * F.lit(factor) / den.cast("decimal(38,0)")).cast(f"decimal(12,{scale})")
-    return F.when(den > 0, value).otherwise(F.lit(0).cast(f"decimal(12,{scale})"))
+    value = _quotient(num * F.lit(factor), den).cast(f"decimal(18,{scale})")
+    return F.when(den > 0, value).otherwise(F.lit(0).cast(f"decimal(18,{scale})"))
 
 
 # -- search ads --------------------------------------------------------------
@@ -171,9 +182,9 @@ def google_ads_items(pages: DataFrame) -> DataFrame:
         _whole(i["metrics"]["clicks"]).alias("clicks"),
         F.coalesce(
             (whole_from_text(i["metrics"]["cost_micros"]).cast("decimal(38,6)") / F.lit(1_000_000)).cast(
-                "decimal(10,2)"
+                "decimal(18,2)"
             ),
-            F.lit(0).cast("decimal(10,2)"),
+            F.lit(0).cast("decimal(18,2)"),
         ).alias("spend"),
         _whole(i["metrics"]["conversions"]).alias("conversions"),
     ).where((F.col("_status") == "ENABLED") & (F.col("date") == F.col("report_date"))).drop("_status")
@@ -339,9 +350,7 @@ def top_keywords(keywords: DataFrame, n: int = 50) -> DataFrame:
 def keyword_share_of_max(top: DataFrame) -> DataFrame:
     """Each top keyword-day's impressions as a percentage of the largest, to 1 place."""
     largest = F.max("impressions").over(Window.partitionBy(F.lit(1)))
-    share = (F.col("impressions").cast("decimal(38,6)") * F.lit(100) / largest.cast("decimal(38,0)")).cast(
-        "decimal(5,1)"
-    )
+    share = _quotient(F.col("impressions") * 100, largest).cast("decimal(5,1)")
     return top.select("date", "keyword", "impressions", F.when(largest > 0, share).alias("share_pct"))
 
 
@@ -426,8 +435,8 @@ def top_keywords_per_campaign_job(spark: SparkSession, base_dir: str, k: int = 1
 # -- cross-channel -------------------------------------------------------------
 
 
-def channel_items(pages: DataFrame) -> DataFrame:
-    """Item-level rows of the four ad tables aligned to one shape.
+def channel_items(pages: DataFrame, channels: tuple[str, ...] = CHANNELS) -> DataFrame:
+    """Item-level rows of the ad tables of ``channels`` aligned to one shape.
 
     Columns: source, account_id, report_date, date, channel, impressions,
     clicks (taps for search ads), spend, installs (NULL where a channel has none).
@@ -455,13 +464,14 @@ def channel_items(pages: DataFrame) -> DataFrame:
         "account_id", "report_date", "date", F.lit("reddit_ads").alias("channel"), "impressions", "clicks",
         F.col("spend_usd").alias("spend"), no_installs.alias("installs"),
     )
-    rows = search.unionByName(google).unionByName(meta).unionByName(reddit)
+    sides = {"search_ads": search, "google_ads": google, "meta_ads": meta, "reddit_ads": reddit}
+    rows = reduce(DataFrame.unionByName, [sides[c] for c in channels])
     return rows.withColumn("source", F.col("channel"))
 
 
-def channel_rows(pages: DataFrame) -> DataFrame:
+def channel_rows(pages: DataFrame, channels: tuple[str, ...] = CHANNELS) -> DataFrame:
     """(date, channel, impressions, clicks, spend, installs) rows of the four ad tables."""
-    return channel_items(pages).select("date", "channel", "impressions", "clicks", "spend", "installs")
+    return channel_items(pages, channels).select("date", "channel", "impressions", "clicks", "spend", "installs")
 
 
 def sum_channel_metrics(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -486,10 +496,8 @@ def unified_channel_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def daily_ad_spend(pages: DataFrame) -> DataFrame:
     """Spend per (date, channel) for the social and search-engine ad channels."""
-    meta = meta_ads_campaigns(pages).select("date", F.lit("meta_ads").alias("channel"), "spend")
-    google = google_ads_campaigns(pages).select("date", F.lit("google_ads").alias("channel"), "spend")
     return (
-        meta.unionByName(google)
+        channel_rows(pages, ("google_ads", "meta_ads"))
         .groupBy("date", "channel")
         .agg(F.sum("spend").cast("decimal(14,2)").alias("spend"))
     )
@@ -530,16 +538,16 @@ def cost_per_install_by_channel(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     no_installs = F.lit(None).cast("bigint")
     rows = (
-        search_ads_keywords(pages)
+        search_ads_items(pages)
         .select(F.lit("search_ads").alias("channel"), "spend", "installs")
         .unionByName(
-            google_ads_campaigns(pages).select(
+            google_ads_items(pages).select(
                 F.lit("google_ads").alias("channel"), "spend", F.col("conversions").alias("installs")
             )
         )
-        .unionByName(meta_ads_campaigns(pages).select(F.lit("meta_ads").alias("channel"), "spend", no_installs.alias("installs")))
+        .unionByName(meta_ads_items(pages).select(F.lit("meta_ads").alias("channel"), "spend", no_installs.alias("installs")))
         .unionByName(
-            reddit_ads_campaigns(pages).select(
+            reddit_ads_items(pages).select(
                 F.lit("reddit_ads").alias("channel"), F.col("spend_usd").alias("spend"), no_installs.alias("installs")
             )
         )
@@ -552,7 +560,7 @@ def cost_per_install_by_channel(pages: DataFrame) -> DataFrame:
         F.coalesce("_spend", F.lit(0)).cast("decimal(14,2)").alias("spend"),
         F.when(reports_installs, F.coalesce("_installs", F.lit(0))).cast("bigint").alias("installs"),
     )
-    cpi = (F.col("spend").cast("decimal(38,6)") / F.col("installs").cast("decimal(38,0)")).cast("decimal(12,2)")
+    cpi = _quotient(F.col("spend"), F.col("installs")).cast("decimal(12,2)")
     return joined.select(
         "_order", "channel", "spend", "installs", F.when(F.col("installs") > 0, cpi).alias("cost_per_install")
     ).orderBy("_order").drop("_order")

@@ -68,14 +68,14 @@ def daily_run_all(
         ("firebase_events", lambda: events.event_counts_job(spark, base_dir, target, warehouse=root)),
         ("firebase_user_props", lambda: events.user_property_counts_job(spark, base_dir, target, warehouse=root)),
         ("firebase_user_behavior", lambda: events.user_behavior_job(spark, base_dir, as_of, warehouse=root)),
-        ("firebase_user_journey", lambda: journey.user_journey_job(spark, base_dir, warehouse=root)),
+        ("firebase_user_journey", lambda: journey.user_journey_job(spark, base_dir, as_of, warehouse=root)),
         ("app_store_daily", lambda: store_reports.store_daily_job(spark, base_dir, warehouse=root)),
         ("apple_ads_keywords", lambda: ads.search_ads_keywords_job(spark, base_dir, warehouse=root)),
         ("google_ads_daily", lambda: ads.google_ads_job(spark, base_dir, warehouse=root)),
         ("meta_ads_daily", lambda: ads.meta_ads_job(spark, base_dir, warehouse=root)),
         ("reddit_ads_daily", lambda: ads.reddit_ads_job(spark, base_dir, warehouse=root)),
         ("meta_page_daily", lambda: social.meta_page_job(spark, base_dir, warehouse=root)),
-        ("meta_post_insights", lambda: social.social_posts_job(spark, base_dir, warehouse=root)),
+        ("meta_post_insights", lambda: social.social_posts_job(spark, base_dir, target, warehouse=root)),
         ("tiktok_account_daily", lambda: social.tiktok_account_job(spark, base_dir, warehouse=root)),
         ("tiktok_video_insights", lambda: social.tiktok_videos_job(spark, base_dir, warehouse=root)),
         ("youtube_channel_daily", lambda: video.channel_daily_job(spark, base_dir, warehouse=root)),

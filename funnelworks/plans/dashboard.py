@@ -9,6 +9,8 @@ constant key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,10 @@ def _zero(c: str, dtype: str = "bigint") -> Column:
 class Inputs:
     """Lazily built per-day inputs of the dashboard, from the landed tables below a folder."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, app_id: str = DEFAULT_APP_ID):
-        self.spark, self.base_dir, self.app_id = spark, base_dir, app_id
+    def __init__(
+        self, spark: SparkSession, base_dir: str, app_id: str = DEFAULT_APP_ID, channel_id: str | None = None
+    ):
+        self.spark, self.base_dir, self.app_id, self.channel_id = spark, base_dir, app_id, channel_id
 
     def store(self) -> DataFrame:
         return store_reports.read_store_rows(self.spark, self.base_dir, self.app_id)
@@ -49,7 +53,10 @@ class Inputs:
         return ads.search_ads_keywords(self.pages())
 
     def channel(self) -> DataFrame:
-        return video.first_channel(video.channel_rows(self.spark, self.base_dir))
+        rows = video.channel_rows(self.spark, self.base_dir)
+        if self.channel_id is not None:
+            return rows.where(F.col("channel_id") == self.channel_id)
+        return video.first_channel(rows)
 
 
 def daily_summary(store: DataFrame, channel: DataFrame, sessions: DataFrame, pages: DataFrame) -> DataFrame:
@@ -59,41 +66,20 @@ def daily_summary(store: DataFrame, channel: DataFrame, sessions: DataFrame, pag
     days with only ad spend are absent, and only social and search-engine
     spend are included.
     """
-    dates = (
-        store.select("date")
-        .unionByName(channel.select("date"))
-        .unionByName(sessions.where(F.col("sessions") > 0).select("date"))
-        .distinct()
-    )
     spend = ads.daily_ad_spend(pages)
-    meta = spend.where(F.col("channel") == "meta_ads").select("date", F.col("spend").alias("meta_spend"))
-    google = spend.where(F.col("channel") == "google_ads").select("date", F.col("spend").alias("google_spend"))
-    joined = (
-        dates.join(
-            store.select(
-                "date",
-                F.col("impressions").alias("store_impressions"),
-                F.col("page_views").alias("store_page_views"),
-                F.col("downloads").alias("store_downloads"),
-            ),
-            "date",
-            "left",
-        )
-        .join(
-            channel.select(
-                "date",
-                F.col("views").alias("yt_views"),
-                F.col("impressions").alias("yt_impressions"),
-                F.col("ctr").alias("yt_ctr"),
-            ),
-            "date",
-            "left",
-        )
-        .join(sessions.select("date", "sessions"), "date", "left")
-        .join(meta, "date", "left")
-        .join(google, "date", "left")
-    )
-    return joined.select(
+    sources = [
+        store.select("date", *[F.col(c).alias(f"store_{c}") for c in ("impressions", "page_views", "downloads")]),
+        channel.select("date", *[F.col(c).alias(f"yt_{c}") for c in ("views", "impressions", "ctr")]),
+        sessions.where(F.col("sessions") > 0).select("date", "sessions"),
+    ]
+    rows = [s.withColumn("active", F.lit(True)) for s in sources]
+    for name in ("meta", "google"):
+        rows.append(spend.where(F.col("channel") == f"{name}_ads").select("date", F.col("spend").alias(f"{name}_spend")))
+    # Each source has one row per date, so one grouping lines them up without joins.
+    lined_up = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    measures = [c for c in lined_up.columns if c not in ("date", "active")]
+    summed = lined_up.groupBy("date").agg(F.max("active").alias("active"), *[F.max(c).alias(c) for c in measures])
+    return summed.where("active").select(
         "date",
         _zero("store_impressions"),
         _zero("store_page_views"),
@@ -107,9 +93,11 @@ def daily_summary(store: DataFrame, channel: DataFrame, sessions: DataFrame, pag
     )
 
 
-def daily_summary_job(spark: SparkSession, base_dir: str, app_id: str = DEFAULT_APP_ID) -> DataFrame:
-    """The daily summary from the landed tables."""
-    i = Inputs(spark, base_dir, app_id)
+def daily_summary_job(
+    spark: SparkSession, base_dir: str, app_id: str = DEFAULT_APP_ID, channel_id: str | None = None
+) -> DataFrame:
+    """The daily summary from the landed tables. The video channel is by default the one with the smallest id."""
+    i = Inputs(spark, base_dir, app_id, channel_id)
     return daily_summary(i.store(), i.channel(), i.sessions(), i.pages())
 
 
@@ -137,9 +125,11 @@ def dashboard_series(store: DataFrame, sessions: DataFrame, channel: DataFrame)
     )
 
 
-def dashboard_series_job(spark: SparkSession, base_dir: str, app_id: str = DEFAULT_APP_ID) -> DataFrame:
-    """The dashboard's store-aligned series from the landed tables."""
-    i = Inputs(spark, base_dir, app_id)
+def dashboard_series_job(
+    spark: SparkSession, base_dir: str, app_id: str = DEFAULT_APP_ID, channel_id: str | None = None
+) -> DataFrame:
+    """The dashboard's store-aligned series from the landed tables. The video channel is by default the one with the smallest id."""
+    i = Inputs(spark, base_dir, app_id, channel_id)
     return dashboard_series(i.store(), i.sessions(), i.channel())
 
 
@@ -265,11 +255,15 @@ def acquisition_funnel(store: DataFrame, sessions: DataFrame, pages: DataFrame,
             F.lit(n).alias("step"), F.lit(name).alias("stage"), "total"
         )
 
+    # The store's three sums come from one pass over its rows.
+    store_steps = [("store_impressions", "impressions"), ("page_views", "page_views"), ("downloads", "downloads")]
+    sums = [
+        F.struct(F.lit(n).alias("step"), F.lit(name).alias("stage"), F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias("total"))
+        for n, (name, c) in enumerate(store_steps, 2)
+    ]
     parts = [
         step(1, "ad_impressions", F.sum("impressions"), ads.channel_rows(pages)),
-        step(2, "store_impressions", F.sum("impressions"), store),
-        step(3, "page_views", F.sum("page_views"), store),
-        step(4, "downloads", F.sum("downloads"), store),
+        store.agg(F.array(*sums).alias("steps")).select(F.explode("steps").alias("s")).select("s.*"),
         step(5, "sessions", F.sum("sessions"), sessions),
         step(6, "active_d7", F.count_if(F.col("total_day_span") >= 7), behavior),
     ]

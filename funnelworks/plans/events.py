@@ -257,36 +257,23 @@ def daily_sessions_devices_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_sessions_devices(read_landed(spark, base_dir, "app_events"))
 
 
-def approx_distinct(
-    rows: DataFrame, keys: list[str], column: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct ``column`` values per ``keys``: a HyperLogLog++ estimate, exact for small groups.
+def approx_distinct(rows: DataFrame, keys: list[str], column: str, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct ``column`` values per ``keys`` (as ``_n``), in one pass.
 
-    One register collision costs a whole count, which is a large relative error
-    for a group of a few dozen values, so groups whose estimate is below
-    ``exact_below`` are recounted exactly: only their rows are kept (a semi-join
-    on the group keys) and counted with a two-phase distinct. Larger groups keep
-    the estimate, whose relative standard error is ``rsd``.
+    One HyperLogLog sketch per group, merged map-side. ``2 ** sketch_bits`` registers keep
+    the relative standard error below 1%, and small groups are counted exactly by the
+    sketch itself. Groups with NULL keys are kept.
     """
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).cast("double").alias("_n"))
-    )
-    large = est.where(F.col("_est") >= exact_below).select(*keys, F.col("_est").cast("double").alias("_n"))
-    return large.unionByName(exact)
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits))
+    return rows.groupBy(*keys).agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("_n"))
 
 
-def approx_daily_unique_users(
-    spark: SparkSession, base_dir: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_daily_unique_users(spark: SparkSession, base_dir: str, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct devices per event day over all final tables (see :func:`approx_distinct`)."""
     rows = final_rows(read_landed(spark, base_dir, "app_events")).select(
         yyyymmdd_to_date("event_date").alias("date"), "user_pseudo_id"
     )
-    counted = approx_distinct(rows, ["date"], "user_pseudo_id", rsd, exact_below)
+    counted = approx_distinct(rows, ["date"], "user_pseudo_id", sketch_bits)
     return counted.select("date", F.col("_n").alias("unique_users"))
 
 
@@ -346,12 +333,10 @@ def user_property_counts_job(
     return stored.select(*tables.USER_PROPERTY_COUNTS.data_columns)
 
 
-def approx_user_property_counts(
-    spark: SparkSession, base_dir: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_user_property_counts(spark: SparkSession, base_dir: str, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct devices per day, property and non-empty value; no top-k cut."""
     items = property_items(final_rows(read_landed(spark, base_dir, "app_events"))).where(F.col("value") != "")
-    counted = approx_distinct(items, ["date", "property", "value"], "user_pseudo_id", rsd, exact_below)
+    counted = approx_distinct(items, ["date", "property", "value"], "user_pseudo_id", sketch_bits)
     return counted.select("date", "property", "value", F.col("_n").alias("user_count"))
 
 
@@ -392,11 +377,14 @@ def user_behavior(
     """
     as_of = as_date(as_of)
     start = as_of - dt.timedelta(days=window_days + 1)
-    end = as_of - dt.timedelta(days=1)
     churn_from = as_of - dt.timedelta(days=(window_days + 1) if churn_days is None else churn_days)
     if shard_slack_days is not None:
         events = events.where(F.col("shard_date") >= F.lit(start - dt.timedelta(days=shard_slack_days)))
-    rows = best_shard_rows(events).select(
+    # On the raw column the window reaches the scan, which skips row groups outside it.
+    first, last = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (start, as_of))
+    first, last = (int(t.timestamp()) * 1_000_000 for t in (first, last))
+    in_window = (F.col("event_timestamp") >= first) & (F.col("event_timestamp") < last)
+    rows = best_shard_rows(events).where(in_window).select(
         "user_pseudo_id",
         "event_name",
         "event_timestamp",
@@ -406,8 +394,7 @@ def user_behavior(
         micros_to_utc_date("event_timestamp").alias("day"),
     )
     rows = rows.where(
-        F.col("day").between(F.lit(start), F.lit(end))
-        & F.col("city").isNotNull()
+        F.col("city").isNotNull()
         & F.col("country").isNotNull()
         & F.col("user_pseudo_id").isNotNull()
         & ~F.col("city").isin(list(excluded_cities))
@@ -451,12 +438,20 @@ def user_behavior_job(
     as_of: str | dt.date = DEFAULT_AS_OF,
     window_days: int = WINDOW_DAYS,
     warehouse: str | None = None,
+    excluded_cities: Sequence[str] = EXCLUDED_CITIES,
+    excluded_countries: Sequence[str] = EXCLUDED_COUNTRIES,
+    excluded_devices: Sequence[str] = EXCLUDED_DEVICES,
+    churn_days: int | None = None,
 ) -> DataFrame:
     """Behaviour profiles of the window merged into the stored behaviour table.
 
-    Devices absent from the window keep their old row.
+    Devices absent from the window keep their old row. The exclusions and ``churn_days``
+    are those of :func:`user_behavior`.
     """
-    batch = user_behavior(read_landed(spark, base_dir, "app_events"), as_of, window_days)
+    events = read_landed(spark, base_dir, "app_events")
+    batch = user_behavior(
+        events, as_of, window_days, excluded_cities, excluded_countries, excluded_devices, churn_days
+    )
     stored = store_for(spark, warehouse).upsert(tables.USER_BEHAVIOR, batch, stamp=as_date(as_of))
     return stored.select(*tables.USER_BEHAVIOR.data_columns)
 

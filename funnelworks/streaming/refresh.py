@@ -108,8 +108,8 @@ def ad_spend_stream(
     A micro-batch names the report days it touches. Their current pages (latest
     fetch, so a later fetch replaces an earlier one whenever it arrives, and a
     page landed twice counts once) are re-read from the landed pages and their
-    contributions replace those report days. The item dates whose totals can
-    have changed are then re-summed from the contributions and merged.
+    contributions replace those report days, after the item dates whose totals can
+    have changed are re-summed.
     """
     store = store_for(spark, warehouse)
     checkpoint = checkpoint or fresh_folder(spark, "ad-spend-stream")
@@ -129,18 +129,16 @@ def ad_spend_stream(
             .collect()
         }
         fresh = ads.sum_channel_metrics(ads.channel_items(pages), [*AD_PAGE_GROUP, "date", "channel"])
-        contributions = _rows(
-            store.replace_partitions(AD_CONTRIBUTIONS, _with_markers(fresh, "report_date", report_days))
-        )
-        after = {
-            r[0]
-            for r in contributions.where(F.col("report_date").isin(report_days)).select("date").distinct().collect()
-        }
+        after = {r[0] for r in fresh.select("date").distinct().collect()}
         touched = [d for d in before | after if d is not None]
-        if not touched:
-            return
-        totals = ads.sum_channel_metrics(contributions.where(F.col("date").isin(touched)), ["date", "channel"])
-        store.replace_partitions(tables.CHANNEL_METRICS, _with_markers(totals, "date", touched))
+        # Totals go first. If the stream stops before the contributions are replaced, the replay
+        # still finds the dates they had and sums those again.
+        if touched:
+            others = _rows(store.read(AD_CONTRIBUTIONS)).where(~F.col("report_date").isin(report_days))
+            rows = others.select(*fresh.columns).unionByName(fresh).where(F.col("date").isin(touched))
+            totals = ads.sum_channel_metrics(rows, ["date", "channel"])
+            store.replace_partitions(tables.CHANNEL_METRICS, _with_markers(totals, "date", touched))
+        store.replace_partitions(AD_CONTRIBUTIONS, _with_markers(fresh, "report_date", report_days))
 
     _run(stream_landed(spark, base_dir, "ad_pages", files_per_batch), handle, checkpoint)
     return _rows(store.read(tables.CHANNEL_METRICS)).select(*tables.CHANNEL_METRICS.data_columns)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from funnelworks.plans import journey
 
 AS_OF = "2026-04-01T00:00:00+00:00"
@@ -68,3 +70,23 @@ def test_latest_record_wins(spark):
     users = [_user("u", logs=1, fetched=dt.datetime(2026, 3, 1)), _user("u", logs=20, fetched=dt.datetime(2026, 3, 5))]
     got = _classify(spark, users)
     assert got["u"].total_logs == 20
+
+
+@pytest.mark.parametrize(
+    "text, instant",
+    [
+        ("2026-01-05T10:20:30Z", dt.datetime(2026, 1, 5, 10, 20, 30)),
+        ("2026-01-05T10:20:30+02:00", dt.datetime(2026, 1, 5, 8, 20, 30)),
+        ("2026-01-05T10:20:30", dt.datetime(2026, 1, 5, 10, 20, 30)),
+        ("2026-01-05", dt.datetime(2026, 1, 5)),
+        ("2026-01-05T10:20:30Z (58d ago)", dt.datetime(2026, 1, 5, 10, 20, 30)),
+        ("(never)", None),
+        ("", None),
+        (None, None),
+    ],
+)
+def test_activity_times(spark, text, instant):
+    from funnelworks.functions import times
+
+    row = spark.createDataFrame([(text,)], "t string").select(times.loose_timestamp("t").alias("t")).first()
+    assert row.t == instant

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
+import pytest
+
 from tests.helpers import rows_of
+from funnelworks.operators.store import TableStore
 from funnelworks.plans import ads, events, journey
 from funnelworks.session import fresh_folder
 from funnelworks.sources import read_landed
+from funnelworks.sources.schemas import LANDED
 from funnelworks.streaming import refresh
 
 
@@ -43,3 +50,30 @@ def test_journey_stream_equals_classification(spark, sf001):
     got = refresh.journey_latest_stream(spark, landing)
     want = journey.journey_classify(read_landed(spark, sf001, "journey_users"))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_ad_spend_stream_stopped_between_its_writes(spark, monkeypatch):
+    # Made-up pages: a later fetch moves a campaign item from the tenth to the ninth of January.
+    def page(number, fetched, day):
+        body = json.dumps({"data": [{"campaign_name": "a", "impressions": "1", "spend": "1.00", "date_start": day}]})
+        return (number, "meta_ads", "a", dt.date(2026, 1, 10), dt.datetime(2026, 1, fetched), 0, body)
+
+    schema = LANDED["ad_pages"]
+    landing, warehouse, checkpoint = (fresh_folder(spark, x) for x in ("landing", "wh", "ck"))
+    path = f"{landing}/ad_pages.parquet"
+    spark.createDataFrame([page(1, 11, "2026-01-10")], schema).write.parquet(path)
+    refresh.ad_spend_stream(spark, landing, warehouse, checkpoint)
+    spark.createDataFrame([page(2, 12, "2026-01-09")], schema).write.mode("append").parquet(path)
+    replace = TableStore.replace_partitions
+
+    def stop(self, spec, *args, **kwargs):
+        if spec is refresh.AD_CONTRIBUTIONS:
+            raise OSError("stopped for the test")
+        return replace(self, spec, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "replace_partitions", stop)
+        with pytest.raises(Exception):
+            refresh.ad_spend_stream(spark, landing, warehouse, checkpoint)
+    got = refresh.ad_spend_stream(spark, landing, warehouse, checkpoint)
+    assert rows_of(got.collect()) == rows_of(ads.unified_channel_metrics(read_landed(spark, landing, "ad_pages")).collect())
