@@ -34,7 +34,8 @@ TEMPLATES = {
     "all-rights-reserved": "all rights reserved",
     "public-domain": "this work is dedicated to the public domain",
 }
-THRESHOLD = 0.8
+#: High enough that sister licences, which differ in a word, don't match each other's notices.
+THRESHOLD = 0.9
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 

@@ -328,7 +328,9 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
     phrases = grouped.applyInArrow(ask_phrases, _ASK).groupBy("bucket").applyInArrow(_answered, _ANSWER)
     asked = grouped.cogroup(phrases.groupBy("block")).applyInArrow(ask_edges, _ASK)
     edges = asked.groupBy("bucket").applyInArrow(_answered, _ANSWER)
-    schema = f"doc {blocks.schema['doc'].dataType.simpleString()}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
+    schema = blocks.select("doc", F.lit(b"").alias("kept")).schema
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "bigint")
     answers = phrases.unionByName(edges)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, schema)
 
