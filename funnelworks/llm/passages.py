@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from funnelworks.llm.textarrays import hash_sums, mixed, span_hashes, text_chunks
 
@@ -330,7 +331,7 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
     edges = asked.groupBy("bucket").applyInArrow(_answered, _ANSWER)
     schema = blocks.select("doc", F.lit(b"").alias("kept")).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
-        schema = schema.add(name, "bigint")
+        schema = schema.add(name, LongType())
     answers = phrases.unionByName(edges)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, schema)
 
