@@ -28,7 +28,9 @@ from funnelworks.llm.textarrays import hash_sums, mixed, small_batches, span_has
 
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
+#: New words are indexed about so many bytes at a time, as every byte starts several pieces.
+_INDEX_BYTES = 1 << 17
 _KNOWN_WORDS = 1 << 20
 _ATOM = 0
 
@@ -135,7 +137,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
+        self.hashes = self.sorted = np.zeros(0, np.uint64)
         self.begins = np.zeros(1, np.int64)
         self.numbers_of = np.zeros(0, np.int32)
 
@@ -259,8 +261,8 @@ class Encoder:
             length -= step
         return out
 
-    def learn(self, words: list[bytes], hashes: np.ndarray) -> None:
-        """Encode new words and add them to the known ones."""
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of words that may begin with blanks: all numbers, and counts per word."""
         # Blanks before a word merge last, so only the one next to it takes part in its merges.
         bare = [w.lstrip(b" ") for w in words]
         extra = np.array([len(w) - len(b) for w, b in zip(words, bare)])
@@ -282,10 +284,18 @@ class Encoder:
                 parts[k] = np.array(self._blank_run(run) + own[alone:], np.int64)
                 counts[k] = len(parts[k])
             flat = np.concatenate(parts)
+        return flat.astype(np.int32), counts
+
+    def learn(self, words: list[bytes], hashes: np.ndarray) -> None:
+        """Encode new words and add them to the known ones."""
+        share = np.cumsum([len(w) for w in words]) // _INDEX_BYTES
+        cuts = np.flatnonzero(np.diff(share, prepend=-1, append=-1)).tolist()
+        found = [self._encode_words(words[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
         if len(self.hashes) + len(hashes) > _KNOWN_WORDS:
             self.forget()
+        counts = np.concatenate([c for _, c in found])
         self.begins = np.concatenate((self.begins, self.begins[-1] + np.cumsum(counts)))
-        self.numbers_of = np.concatenate((self.numbers_of, flat.astype(np.int32)))
+        self.numbers_of = np.concatenate((self.numbers_of, *(n for n, _ in found)))
         self.hashes = np.concatenate((self.hashes, hashes))
         self.order = np.argsort(self.hashes)
         self.sorted = self.hashes[self.order]
@@ -308,7 +318,8 @@ class Encoder:
             distinct, first, place = np.unique(
                 span_hashes(hash_sums(data), starts, ends), return_index=True, return_inverse=True
             )
-            new = ~np.isin(distinct, self.hashes)
+            near = np.minimum(np.searchsorted(self.sorted, distinct), len(self.sorted) - 1)
+            new = self.sorted[near] != distinct if len(self.sorted) else np.ones(len(distinct), bool)
             if len(self.hashes) + new.sum() > _KNOWN_WORDS:
                 self.forget()
                 new[:] = True
