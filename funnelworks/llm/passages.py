@@ -24,7 +24,7 @@ common lines never gather in one task.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ from funnelworks.llm.textarrays import hash_sums, mixed, span_hashes, text_chunk
 PASSAGE = 50
 GRAM = 24
 BLOCK_BYTES = 4 << 20
+_SORT_BYTES = 1 << 19
 
 _ASK = "bucket int, block int, step int, hashes binary, checks binary, docs binary"
 _ANSWER = "block int, step int, bucket int, flags binary"
@@ -203,11 +204,30 @@ class Edges:
 
 
 def _edge_passages(parsed: Parse, chosen: np.ndarray, sort: bool) -> Edges:
-    """The distinct passages of the ``chosen`` phrases, in the order of their first places.
+    """The distinct passages of the ``chosen`` phrases.
 
-    With ``sort``, equal passages are found by the suffix array of the phrases. Once each has
-    its fingerprint, later steps find them again by that.
+    Equal passages have equal triggers, so phrases are compared by trigger, about
+    ``_SORT_BYTES`` at a time. With ``sort``, equal passages are found by the suffix array of
+    the phrases. Once each has its fingerprint, later steps find them again by that.
     """
+    order = np.argsort(parsed.trigger[chosen], kind="stable")
+    trigger = parsed.trigger[chosen[order]]
+    size = (parsed.end - parsed.start)[chosen[order]] + PASSAGE - 1
+    share = (np.cumsum(size) // _SORT_BYTES)[np.searchsorted(trigger, trigger)]
+    cuts = np.flatnonzero(np.diff(share, prepend=-1, append=-1)).tolist() if len(chosen) else [0, 0]
+    parts, known = [], 0
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        members = np.sort(order[i:j])
+        part = _compared(parsed, chosen[members], sort)
+        part.phrase = members[part.phrase].astype(np.int32)
+        part.group = (part.group + known).astype(np.int32)
+        known += len(part.hashes)
+        parts.append(part)
+    return Edges(*[np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Edges)])
+
+
+def _compared(parsed: Parse, chosen: np.ndarray, sort: bool) -> Edges:
+    """The distinct passages of phrases that fit into one comparison, by their first places."""
     start, count = parsed.start[chosen], parsed.end[chosen] - parsed.start[chosen]
     size = count + PASSAGE - 1
     begin = np.cumsum(size) - size
@@ -226,7 +246,8 @@ def _edge_passages(parsed: Parse, chosen: np.ndarray, sort: bool) -> Edges:
     hashes = span_hashes(sums, at[first], at[first] + PASSAGE)
     halves = span_hashes(sums, at[first], at[first] + PASSAGE // 2)
     docs = parsed.keys[parsed.row[chosen]][phrase]
-    return Edges(hashes, mixed(halves + np.uint64(1)) >> np.uint64(32), docs[first], phrase, place, group)
+    checks = (mixed(halves + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
+    return Edges(hashes, checks, docs[first], phrase, place.astype(np.int32), group)
 
 
 def _steps(buckets: int) -> tuple[Callable, Callable, Callable]:
@@ -275,7 +296,7 @@ def _steps(buckets: int) -> tuple[Callable, Callable, Callable]:
             again = np.flatnonzero((slot[group] >= 0) & ~whole)
             counts = np.bincount(edges.phrase[gone], minlength=len(chosen))
             begins = np.cumsum(counts) - counts
-            places = edges.place[gone]
+            places = edges.place[gone][np.argsort(edges.phrase[gone], kind="stable")]
             which = slot[group[again]]
             n = counts[which]
             take = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begins[which], n)
