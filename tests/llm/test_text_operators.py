@@ -9,6 +9,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -62,6 +64,19 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch):
     assert again.columns == docs.columns and again.count() == docs.count()
 
 
+def test_edge_passages_do_not_depend_on_the_size_of_a_comparison(monkeypatch):
+    texts = [t.encode() for _, t, _ in _texts() if t]
+    parsed = passages.parse(pa.table({"doc_id": list(range(len(texts))), "text": pa.array(texts, pa.binary())}))
+    chosen = np.arange(len(parsed.start))
+    found = []
+    for size in (1 << 30, 500):
+        monkeypatch.setattr(passages, "_SORT_BYTES", size)
+        edges = passages._edge_passages(parsed, chosen, sort=True)
+        places = zip(edges.phrase, edges.place, edges.hashes[edges.group], edges.docs[edges.group])
+        found.append((len(edges.hashes), sorted(places)))
+    assert found[0] == found[1]
+
+
 def _fingerprint(text: str | None) -> int:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
