@@ -39,7 +39,7 @@ GRAM = 24
 BLOCK_BYTES = 4 << 20
 _SORT_BYTES = 1 << 19
 
-_ASK = "bucket int, block int, step int, hashes binary, checks binary, docs binary"
+_ASK = "bucket int, block int, step int, groups binary, hashes binary, docs binary"
 _ANSWER = "block int, step int, bucket int, flags binary"
 
 
@@ -121,15 +121,16 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple
     return order, [(b, edges[b], edges[b + 1]) for b in range(buckets) if edges[b] < edges[b + 1]]
 
 
-def _asked(block: int, step: int, hashes, checks, docs, buckets: int) -> pa.Table:
-    order, parts = _by_bucket(hashes, buckets)
-    hashes, checks, docs = hashes[order], checks[order].astype(np.uint32), docs[order]
+def _asked(block: int, step: int, spread, groups, hashes, docs, buckets: int) -> pa.Table:
+    """Questions about whole ``hashes`` and the ``groups`` they are in, dealt by ``spread``."""
+    order, parts = _by_bucket(spread, buckets)
+    groups, hashes, docs = groups[order].astype(np.uint32), hashes[order], docs[order]
     rows = {
         "bucket": [b for b, _, _ in parts],
         "block": [block] * len(parts),
         "step": [step] * len(parts),
+        "groups": [groups[i:j].tobytes() for _, i, j in parts],
         "hashes": [hashes[i:j].tobytes() for _, i, j in parts],
-        "checks": [checks[i:j].tobytes() for _, i, j in parts],
         # Differences of sorted keys are small numbers, which compress well.
         "docs": [np.diff(docs[i:j], prepend=0).tobytes() for _, i, j in parts],
     }
@@ -138,22 +139,22 @@ def _asked(block: int, step: int, hashes, checks, docs, buckets: int) -> pa.Tabl
 
 
 def _answered(table: pa.Table) -> pa.Table:
-    """For each hash asked about: 1 if a smaller document has it with the same check value;
-    2 if it is the first such, but the hash has other check values in other documents."""
+    """For each hash asked about: 1 if a smaller document has it in the same group;
+    2 if it is the first such, but the group has other hashes in other documents."""
     parts = [
         [np.frombuffer(x.as_buffer(), t) for x in table.column(name)]
-        for name, t in (("hashes", np.uint64), ("checks", np.uint32), ("docs", np.int64))
+        for name, t in (("groups", np.uint32), ("hashes", np.uint64), ("docs", np.int64))
     ]
     sizes = [len(x) for x in parts[0]]
-    hashes, checks = np.concatenate(parts[0]), np.concatenate(parts[1])
+    groups, hashes = np.concatenate(parts[0]), np.concatenate(parts[1])
     docs = np.concatenate([np.cumsum(x) for x in parts[2]])
-    order = np.lexsort((docs, checks, hashes))
-    h, c, d = hashes[order], checks[order], docs[order]
-    new_hash = np.concatenate(([True], h[1:] != h[:-1]))
-    new_both = new_hash | np.concatenate(([True], c[1:] != c[:-1]))
-    begins, begins_both = np.flatnonzero(new_hash), np.flatnonzero(new_both)
+    order = np.lexsort((docs, hashes, groups))
+    g, h, d = groups[order], hashes[order], docs[order]
+    new_group = np.concatenate(([True], g[1:] != g[:-1]))
+    new_both = new_group | np.concatenate(([True], h[1:] != h[:-1]))
+    begins, begins_both = np.flatnonzero(new_group), np.flatnonzero(new_both)
     least = d[begins_both][np.cumsum(new_both) - 1]
-    group = np.cumsum(new_hash) - 1
+    group = np.cumsum(new_group) - 1
     several = (np.minimum.reduceat(d, begins) < np.maximum.reduceat(d, begins))[group]
     several &= np.add.reduceat(new_both.astype(np.int64), begins)[group] > 1
     flags = np.zeros(len(h), np.uint8)
@@ -259,7 +260,11 @@ def _steps(buckets: int) -> tuple[Callable, Callable, Callable]:
         first = np.sort(first)
         docs = parsed.keys[parsed.row[first]]
         block = table.column("block")[0].as_py()
-        return _asked(block, 1, parsed.trigger[first], parsed.phrase[first] >> np.uint64(32), docs, buckets)
+        trigger = parsed.trigger[first]
+        # Phrases are told apart by their whole hash. 32 bits of the trigger do beside the bucket:
+        # two triggers taken for one only have their passages compared in vain.
+        groups = trigger // np.uint64(buckets) & np.uint64(0xFFFFFFFF)
+        return _asked(block, 1, trigger, groups, parsed.phrase[first], docs, buckets)
 
     def differing(parsed: Parse, answers: pa.Table):
         first, group = _first_seen(parsed.phrase)
@@ -273,7 +278,7 @@ def _steps(buckets: int) -> tuple[Callable, Callable, Callable]:
         first, _, flags = differing(parsed, answers)
         edges = _edge_passages(parsed, np.sort(first[flags == 2]), sort=True)
         block = table.column("block")[0].as_py()
-        return _asked(block, 2, edges.hashes, edges.checks, edges.docs, buckets)
+        return _asked(block, 2, edges.hashes, edges.checks, edges.hashes, edges.docs, buckets)
 
     def removed(table: pa.Table, answers: pa.Table) -> tuple[pa.Table, Parse, np.ndarray]:
         table = _ordered(table)

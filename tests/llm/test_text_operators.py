@@ -77,6 +77,23 @@ def test_edge_passages_do_not_depend_on_the_size_of_a_comparison(monkeypatch):
     assert found[0] == found[1]
 
 
+def test_phrases_that_differ_in_the_low_half_of_their_hash_are_told_apart(monkeypatch):
+    whole = passages.span_hashes
+    monkeypatch.setattr(passages, "span_hashes", lambda *spans: whole(*spans) & np.uint64(0xFFFFFFFF))
+    texts = [(_prose(k, 20) + _prose(50, 30) + _prose(k + 9, 20)).encode() for k in (1, 2)]
+    ask_phrases, ask_edges, removed = passages._steps(1)
+    blocks = [pa.table({"block": [k], "doc_id": [k], "text": pa.array([t], pa.binary())}) for k, t in enumerate(texts)]
+    phrases = passages._answered(pa.concat_tables([ask_phrases(b) for b in blocks]))
+    assert all(2 in flags for flags in phrases.column("flags").to_pylist())
+    asked = [ask_edges(b, phrases.slice(k, 1)) for k, b in enumerate(blocks)]
+    edges = passages._answered(pa.concat_tables(asked))
+    gone = removed(blocks[1], pa.concat_tables([phrases.slice(1, 1), edges.slice(1, 1)]))[2]
+    want = np.zeros(len(texts[1]), bool)
+    for i in range(len(want) - 49):
+        want[i : i + 50] |= texts[1][i : i + 50] in texts[0]
+    assert want.any() and gone.tolist() == want.tolist()
+
+
 def _fingerprint(text: str | None) -> int:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
