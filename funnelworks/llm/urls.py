@@ -5,23 +5,22 @@ decides the others. Its features are the words of host and path. Host names ofte
 together, so each part of a host is segmented first: a Viterbi pass finds the split with the
 largest product of unigram probabilities.
 
-Unigrams and class counts cover all pages. They are kept by hash in tables of fixed size, so
-what the driver and the tasks hold doesn't grow with the pages.
+Unigrams and class counts cover all pages and are kept by word, in Spark tables. Each distinct
+part of a host is split once, with the counts of the words found in it, so what the driver and
+the tasks hold doesn't grow with the pages.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from math import log
-from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.llm.components import checkpointed
+
 #: (verdict, host, start of the path). A rule fits its host and all subdomains.
 RULES = [
     ("allow", "org", "/"),
@@ -32,12 +31,12 @@ RULES = [
 ]
 #: Host words of unwanted sites, counted as if only blocked urls had them, and often.
 UNWANTED = ("ads", "adult", "bets", "casino", "cheap", "farm", "pills", "spam", "track", "win")
-#: Entries of each hashed count table.
-WORD_BUCKETS = 1 << 16
 
 _LONGEST_WORD = 20
 _SMOOTH = 0.01
-_KNOWN_HOSTS = 50_000
+_LETTERS = r"[\p{L}\p{Nl}\p{No}]+"
+#: Weights are added as whole multiples of this, so that their order doesn't matter.
+_GRAIN = 2.0**-32
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -59,94 +58,99 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> t
     return name, verdict
 
 
-def _bucket(word: str) -> int:
-    return crc32(word.encode()) % WORD_BUCKETS
+def _tokens(text: Column) -> Column:
+    """Runs of letters and of digits; numbers count as one word."""
+    found = F.regexp_extract_all(text, F.lit(_LETTERS + r"|\p{Nd}+"), F.lit(0))
+    return F.transform(found, lambda w: F.when(F.rlike(w, F.lit(r"^\p{Nd}")), "0").otherwise(w))
+
+
+def _substrings(name: Column) -> Column:
+    """All distinct substrings that may be words."""
+
+    def starting(at: Column) -> Column:
+        most = F.least(F.lit(_LONGEST_WORD), F.length(name) - at + 1)
+        return F.transform(F.sequence(F.lit(1), most), lambda size: F.substr(name, at, size))
 
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), starting)))
 
-class Segmenter:
-    """Splits names into words by unigram probabilities, and remembers recent hosts."""
 
-    def __init__(self, counts: np.ndarray):
-        self.total = float(counts.sum()) + 1
-        self.logs = [log(c / self.total) if c else None for c in counts.tolist()]
-        self.hosts: dict[str, list[str]] = {}
+def split_name(name: str, counts: dict[str, int], total: float) -> list[str]:
+    """The most probable split of ``name`` into words (the one with the longer last word, on ties).
 
-    def _chance(self, word: str) -> float:
-        known = self.logs[_bucket(word)]
+    ``counts`` has the known words among its substrings, ``total`` is the count of all words.
+    """
+
+    def chance(word: str) -> float:
+        known = counts.get(word)
         # An unknown word is less likely the longer it is.
-        return known if known is not None else log(10 / self.total) - len(word) * log(10)
-
-    def words(self, name: str) -> list[str]:
-        """The most probable split (the one with the longer last word, on ties)."""
-        best, cut = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = [(best[i] + self._chance(name[i:end]), -i) for i in range(max(0, end - _LONGEST_WORD), end)]
-            score, start = max(options)
-            best.append(score)
-            cut.append(-start)
-        out, end = [], len(name)
-        while end:
-            out.append(name[cut[end] : end])
-            end = cut[end]
-        return out[::-1]
-
-    def features(self, host: str, path: str) -> list[int]:
-        """Buckets of the marked words of a url; numbers count as one word."""
-        if host not in self.hosts:
-            if len(self.hosts) >= _KNOWN_HOSTS:
-                self.hosts.clear()
-            parts = re.findall(r"[^\W\d_]+|\d+", host)
-            self.hosts[host] = [w for p in parts for w in (["0"] if p.isdigit() else self.words(p))]
-        path_words = ["0" if w.isdigit() else w for w in re.findall(r"[^\W\d_]+|\d+", path.lower())]
-        return [_bucket("host " + w) for w in self.hosts[host]] + [_bucket("path " + w) for w in path_words]
-
-
-def _counted(rows: DataFrame, keys: list[str]) -> list:
-    """Row counts per hashed key: at most one row for each entry of the tables."""
-    return rows.groupBy(*keys).agg(F.sum("n").alias("n")).collect()
-
-
-def unigram_counts(parts: DataFrame) -> np.ndarray:
-    """Hashed counts of words that stand alone: path words and the parts of hyphenated names."""
+        return log(known / total) if known else log(10 / total) - len(word) * log(10)
+
+    best, cut = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        options = [(best[i] + chance(name[i:end]), -i) for i in range(max(0, end - _LONGEST_WORD), end)]
+        score, start = max(options)
+        best.append(score)
+        cut.append(-start)
+    out, end = [], len(name)
+    while end:
+        out.append(name[cut[end] : end])
+        end = cut[end]
+    return out[::-1]
+
+
+def _unwanted(spark: SparkSession) -> DataFrame:
+    return spark.range(1).select(F.explode(F.array(*map(F.lit, UNWANTED))).alias("word"))
+
+
+def unigram_counts(parts: DataFrame) -> DataFrame:
+    """Counts of words that stand alone: path words and the parts of hyphenated names."""
     names = F.filter(F.split("host", r"\."), lambda x: F.contains(x, F.lit("-")))
     text = F.concat_ws(" ", F.lower("path"), F.array_join(names, " "))
-    words = parts.select(F.explode(F.regexp_extract_all(text, F.lit(r"[^\W\d_]+"), F.lit(0))).alias("word"))
-    hashed = words.select((F.crc32(F.col("word").cast("binary")) % WORD_BUCKETS).alias("bucket"), F.lit(1).alias("n"))
-    counts = np.zeros(WORD_BUCKETS)
-    for row in _counted(hashed, ["bucket"]):
-        counts[row["bucket"]] = row["n"]
-    for word in UNWANTED:
-        counts[_bucket(word)] += 1
-    return counts
+    words = parts.select(F.explode(F.regexp_extract_all(text, F.lit(_LETTERS), F.lit(0))).alias("word"))
+    return words.unionByName(_unwanted(parts.sparkSession)).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def _evidence(parts: DataFrame, unigrams: np.ndarray) -> tuple[np.ndarray, float]:
-    """Log odds of each hashed word for blocking, and those of the classes, from urls with a rule."""
+def host_words(parts: DataFrame) -> DataFrame:
+    """The words of each distinct host: ``host`` and ``word``, one row per occurrence."""
+    counts = checkpointed(unigram_counts(parts))
+    total = float(counts.agg(F.sum("n")).first()[0]) + 1
+    named = parts.select("host").distinct().select("host", F.explode(_tokens(F.col("host"))).alias("name"))
+    names = named.select("name").distinct()
+    found = names.select("name", F.explode(_substrings(F.col("name"))).alias("word")).join(counts, "word")
+    known = found.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("known"))
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(unigrams)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
-            for host, path, verdict in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "verdict"))):
-                blocked = int(verdict == "block")
-                seen.update((bucket, blocked) for bucket in [-1, *segmenter.features(host, path)])
-            rows = [(b, blocked, n) for (b, blocked), n in seen.items()]
-            columns = zip(*rows) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["bucket", "blocked", "n"])
-
-    ruled = parts.filter("verdict is not null").select("host", "path", "verdict")
-    counted = ruled.mapInArrow(counts, "bucket bigint, blocked bigint, n bigint")
-    table, urls = np.zeros((2, WORD_BUCKETS)), [1, 1]
-    for row in _counted(counted, ["bucket", "blocked"]):
-        if row["bucket"] < 0:
-            urls[row["blocked"]] += row["n"]
-        else:
-            table[row["blocked"], row["bucket"]] = row["n"]
-    often = 0.05 * table[1].sum() + 10
-    for word in UNWANTED:
-        table[:, _bucket("host " + word)] = 0, often
-    chances = np.log((table + _SMOOTH) / (table.sum(1, keepdims=True) + _SMOOTH * WORD_BUCKETS))
-    return chances[1] - chances[0], log(urls[1] / urls[0])
+            pairs = zip(batch.column("name").to_pylist(), batch.column("known").to_pylist())
+            words = [split_name(name, dict(known or ()), total) for name, known in pairs]
+            columns = [batch.column("name"), pa.array(words, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["name", "words"])
+
+    words = names.join(known, "name", "left").mapInArrow(split, "name string, words array<string>")
+    return named.join(words, "name").select("host", F.explode("words").alias("word"))
+
+
+def _evidence(parts: DataFrame, hosts: DataFrame) -> tuple[DataFrame, int, float]:
+    """Log odds for blocking, from urls with a rule: by ``place`` and ``word``, of a word never
+    seen, and of the classes. Those of words are in multiples of ``_GRAIN``."""
+    blocked = F.when(F.col("verdict") == "block", 1).otherwise(0)
+    ruled = parts.filter("verdict is not null").select("host", "path", blocked.alias("b"), (1 - blocked).alias("a"))
+    sums = [F.sum("b").alias("b"), F.sum("a").alias("a")]
+    by_host = ruled.groupBy("host").agg(*sums)
+    urls = by_host.agg(*sums).first()
+    in_hosts = by_host.join(hosts, "host").select(F.lit("host").alias("place"), "word", "b", "a")
+    in_paths = ruled.select(F.lit("path").alias("place"), F.explode(_tokens(F.lower("path"))).alias("word"), "b", "a")
+    seen = checkpointed(in_hosts.unionByName(in_paths).groupBy("place", "word").agg(*sums))
+    often = 0.05 * (seen.agg(F.sum("b")).first()[0] or 0) + 10
+    others = seen.filter(~((F.col("place") == "host") & F.col("word").isin(*UNWANTED)))
+    listed = _unwanted(parts.sparkSession).select(F.lit("host").alias("place"), "word", F.lit(often).alias("b"), F.lit(0).alias("a"))
+    table = others.unionByName(listed)
+    size, *totals = table.agg(F.count("*"), F.sum("b"), F.sum("a")).first()
+    # One more for all words never seen.
+    below_b, below_a = (float(t) + _SMOOTH * (size + 1) for t in totals)
+    weight = F.log((F.col("b") + _SMOOTH) / below_b) - F.log((F.col("a") + _SMOOTH) / below_a)
+    weights = table.select("place", "word", F.round(weight / _GRAIN).cast("bigint").alias("weight"))
+    return weights, round(log(below_a / below_b) / _GRAIN), log((urls["b"] or 0) + 1) - log((urls["a"] or 0) + 1)
 
 
 def url_verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -160,19 +164,20 @@ def url_verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
     parts = pages.select(F.col("page_id").cast("bigint"), host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     parts = parts.withColumns({"rule": rule, "verdict": verdict})
-    unigrams = unigram_counts(parts)
-    weights, prior = _evidence(parts, unigrams)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(unigrams)
-        for batch in batches:
-            hosts, paths, verdicts = (batch.column(c).to_pylist() for c in ("host", "path", "verdict"))
-            odds = [prior + float(weights[segmenter.features(h, p)].sum()) for h, p in zip(hosts, paths)]
-            decided = [v or ("block" if o > 0 else "allow") for v, o in zip(verdicts, odds)]
-            columns = [*(batch.column(c) for c in ("page_id", "host", "path", "rule")), pa.array(decided, pa.string()), pa.array(odds, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "host", "path", "rule", "verdict", "odds"])
-
-    return parts.mapInArrow(judge, "page_id bigint, host string, path string, rule string, verdict string, odds double")
+    hosts = checkpointed(host_words(parts))
+    weights, unseen, prior = _evidence(parts, hosts)
+
+    def odds_of(words: DataFrame, place: str) -> DataFrame:
+        own = weights.filter(F.col("place") == place).select("word", "weight")
+        weight = F.coalesce("weight", F.lit(unseen))
+        return words.join(own, "word", "left").groupBy(place).agg(F.sum(weight).alias(f"{place}_odds"))
+
+    path_words = parts.select("path").distinct().select("path", F.explode(_tokens(F.lower("path"))).alias("word"))
+    judged = parts.join(odds_of(hosts, "host"), "host", "left").join(odds_of(path_words, "path"), "path", "left")
+    found = F.coalesce("host_odds", F.lit(0)) + F.coalesce("path_odds", F.lit(0))
+    odds = F.lit(prior) + found * F.lit(_GRAIN)
+    decided = F.coalesce("verdict", F.when(odds > 0, "block").otherwise("allow"))
+    return judged.select("page_id", "host", "path", "rule", decided.alias("verdict"), odds.alias("odds"))
 
 
 def url_verdicts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from funnelworks.llm import exactsearch, neighbours, urls
 
@@ -65,9 +66,19 @@ def test_url_parts_rules_and_verdicts(spark):
     assert urls.url_verdicts(frame.limit(0)).count() == 0
 
 
-def test_joined_names_are_split(spark):
-    counts = np.zeros(urls.WORD_BUCKETS)
-    for word in ("garden", "stone"):
-        counts[urls._bucket(word)] = 50
-    assert urls.Segmenter(counts).words("gardenstone") == ["garden", "stone"]
-    assert urls.Segmenter(counts).words("zq") == ["zq"]
+def test_joined_names_are_split():
+    counts = {"garden": 50, "stone": 50}
+    assert urls.split_name("gardenstone", counts, 101) == ["garden", "stone"]
+    assert urls.split_name("zq", counts, 101) == ["zq"]
+
+
+def test_joined_names_are_split_beside_many_other_words(spark):
+    # Two hundred thousand distinct path words of eight letters.
+    word = F.translate(F.format_string("%08d", F.col("id")), "0123456789", "qzjxkvbwyh")
+    path = F.concat_ws("-", F.collect_list(word))
+    wide = spark.range(200_000).groupBy(F.expr("id % 2000").alias("page_id")).agg(path.alias("path"))
+    rule = F.when(F.col("page_id") % 2 == 0, "com/de/").otherwise("org/")
+    pages = wide.select("page_id", F.concat(F.lit("http://a."), rule, "path").alias("url"))
+    more = spark.createDataFrame([(-1, "http://cheapcasinopills.net/"), (-2, "http://gardenstone.net/")], pages.schema)
+    found = urls.url_verdicts(pages.unionByName(more)).filter("page_id < 0")
+    assert {r.page_id: r.verdict for r in found.collect()} == {-1: "block", -2: "allow"}
