@@ -363,7 +363,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
-    """``doc_id`` and ``text`` back from ``encode_texts``; null pieces give an empty text."""
+    """``encoded`` with the ``text`` that its pieces spell; null pieces give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -371,9 +371,10 @@ def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
             offsets = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
             texts = decoded(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), offsets, pieces.text)
             column = pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], names=["doc_id", "text"])
+            columns = [batch.column("doc_id"), batch.column("pieces"), column]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "pieces", "text"])
 
-    return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id bigint, text string")
+    return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id bigint, pieces array<int>, text string")
 
 
 def model_path(folder: str | None = None) -> str:
@@ -382,5 +383,6 @@ def model_path(folder: str | None = None) -> str:
 
 
 def pieces_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Piece numbers of every document."""
-    return encode_texts(spark.read.parquet(f"{base_dir}/documents.parquet"), load_pieces(model_path()))
+    """Piece numbers of every document, and the text decoded from them."""
+    pieces = load_pieces(model_path())
+    return decode_texts(encode_texts(spark.read.parquet(f"{base_dir}/documents.parquet"), pieces), pieces)

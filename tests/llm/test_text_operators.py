@@ -180,6 +180,12 @@ def test_pieces_equal_the_reference_tokenizer_and_decode(spark):
     assert [r.text for r in pieces.decode_texts(encoded, model).orderBy("doc_id").collect()] == texts
 
 
+def test_pieces_of_all_documents_are_decoded(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = [(str(r.doc_id), r.text) for r in pieces.pieces_job(spark, scratch).collect()]
+    assert sorted(got) == sorted((str(k), t or "") for k, t, _ in _texts())
+
+
 def test_mixing_reaches_the_targets(spark):
     rows = [(k, "the thing with the other thing " * 5, "en") for k in range(60)]
     rows += [(k, "die Schule und die Prüfung über der Straße " * 5, "de") for k in range(100, 120)]
