@@ -149,6 +149,16 @@ def test_license_notices_equal_brute_force(spark):
     assert got[4].labels == "apache-2.0" and got[4].score == 1.0 and got[3].labels == ""
 
 
+def test_wrapped_license_notices(spark):
+    texts = [
+        "# Licensed under the Apache\n# License, Version 2.0.\nimport os", "Released under\nthe MIT License",
+        "x\nReleased under the MIT License\ny", "Released under\n\nx\nthe MIT License",
+    ]
+    frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: [n.label for n in r.notices] for r in licenses.license_notices(frame).collect()}
+    assert got == {0: ["apache-2.0"], 1: ["mit"], 2: ["mit"], 3: []}
+
+
 def test_toxic_spans_and_scores(spark):
     rude = [(1, f"{_prose(k, 20)} {random.Random(k).choice(['blorgface', 'grumpfoot'])} {_prose(k + 500, 20)}".encode()) for k in range(150)]
     model = toxicity.fit_toxicity(rude + [(0, _prose(k, 40).encode()) for k in range(1000, 1300)])
