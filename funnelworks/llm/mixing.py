@@ -27,7 +27,10 @@ MARKERS = ("th", "sch", "ung", "ü", "ä", "ción", "ó", "ñ", "é", "è", "eu"
 #: A document counts as so many marker observations at most, so that long texts stay undecided
 #: when their evidence is mixed.
 EVIDENCE = 30.0
-ROUNDS = 40
+#: Targets count as out of reach after so many rounds that bring them no nearer.
+PATIENCE = 10
+#: The mix grows so many times at most. Undecided documents can put targets out of reach at any size.
+MOST_GROWTH = 2.0
 TOLERANCE = 1e-4
 
 
@@ -91,7 +94,8 @@ def mixing_rates(
     Returns ``doc_id``, ``tokens`` (words), ``posterior`` (by domain name), ``rate`` and
     ``copies``, the rate rounded up or down by a hash of the key. Rates don't fall below
     ``least_rate``. ``total_tokens`` is the size of the mix; by default the smallest for
-    which no domain has to shrink. A null text has no tokens; a domain without tokens can't
+    which no domain has to shrink. With a least rate the mix grows beyond that as far as the
+    targets need it, up to ``MOST_GROWTH`` times. A null text has no tokens; a domain without tokens can't
     be reached and the others keep their weights. Rows that repeat a key get equal copies.
     """
     domains = sorted(targets)
@@ -105,12 +109,21 @@ def mixing_rates(
     have = masses(F.lit(1.0))
     if total_tokens is None:
         total_tokens = max((h / w for h, w in zip(have, weights) if w), default=0.0)
-    wanted = [total_tokens * w for w in weights]
     scale = [max(h, 1.0) for h in have]
     now, moved = have, [0.0] * len(domains)
-    for _ in range(ROUNDS):
-        if max((abs(n - w) / max(w, 1.0) for n, w, h in zip(now, wanted, have) if h), default=0.0) < TOLERANCE:
+    nearest, waited, most = float("inf"), 0, MOST_GROWTH * total_tokens
+    while waited < PATIENCE:
+        wanted = [total_tokens * w for w in weights]
+        gap = max((abs(n - w) / max(w, 1.0) for n, w, h in zip(now, wanted, have) if h), default=0.0)
+        if gap < TOLERANCE:
             break
+        nearest, waited = (gap, 0) if gap < 0.99 * nearest else (nearest, waited + 1)
+        if least_rate > 0:
+            # A domain above its target may be unable to shrink. Half of the excess is met by a
+            # larger mix, the rest by taking other domains from documents with less of this one.
+            needed = max((n / w for n, w in zip(now, weights) if w), default=0.0)
+            total_tokens = min(most, total_tokens + max(0.0, needed - total_tokens) / 2)
+            wanted = [total_tokens * w for w in weights]
         # The gradient of the squared gaps, each domain scaled by its size. A document's step
         # is a sum over its domains, so the steps so far add up to one number per domain.
         moved = [m + (w - n) / s for m, n, w, s in zip(moved, now, wanted, scale)]

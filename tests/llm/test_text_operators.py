@@ -207,6 +207,18 @@ def test_mixing_reaches_the_targets(spark):
     assert mixing.mixed_documents(frame).columns == frame.columns
 
 
+def test_mixing_reaches_the_targets_without_leaving_out_documents(spark):
+    words = {"en": "the river thinking that", "de": "schule zeitung the thing", "es": "canción otro año thing", "fr": "été très eux the"}
+    langs = ["en"] * 97 + ["de", "es", "fr"]
+    rows = [(k, f"{words[langs[k % 100]]} {_prose(k, 5)}", langs[k % 100]) for k in range(2000)]
+    rates = mixing.mixing_rates(spark.createDataFrame(rows, SCHEMA), mixing.TARGETS, least_rate=1.0)
+    mass = {d: F.sum(F.col("tokens") * F.col("rate") * F.col("posterior")[d]).alias(d) for d in mixing.TARGETS}
+    got = rates.agg(*mass.values(), F.min("rate").alias("least")).first()
+    assert got.least >= 1.0
+    total = sum(got[d] for d in mass)
+    assert {d: got[d] / total for d in mass} == pytest.approx(mixing.TARGETS, rel=3e-4)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = quality.learn_quality(empty, spark.createDataFrame([], "doc_id bigint, quality int"), F.lit(True))
