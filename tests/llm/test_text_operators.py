@@ -208,9 +208,11 @@ def test_mixing_reaches_the_targets(spark):
 
 
 def test_mixing_reaches_the_targets_without_leaving_out_documents(spark):
-    words = {"en": "the river thinking that", "de": "schule zeitung the thing", "es": "canción otro año thing", "fr": "été très eux the"}
-    langs = ["en"] * 97 + ["de", "es", "fr"]
-    rows = [(k, f"{words[langs[k % 100]]} {_prose(k, 5)}", langs[k % 100]) for k in range(2000)]
+    words = {"en": "the river that", "de": "schule zeitung", "es": "canción otro", "fr": "été deux"}
+    langs = ["en"] * 14 + ["de", "es", "fr"] * 2
+    # Every fifth text has words of a second language too.
+    second = [" " + words[langs[k * 7 % 20]] if k % 5 == 0 else "" for k in range(2000)]
+    rows = [(k, words[langs[k % 20]] + more, langs[k % 20]) for k, more in enumerate(second)]
     rates = mixing.mixing_rates(spark.createDataFrame(rows, SCHEMA), mixing.TARGETS, least_rate=1.0)
     mass = {d: F.sum(F.col("tokens") * F.col("rate") * F.col("posterior")[d]).alias(d) for d in mixing.TARGETS}
     got = rates.agg(*mass.values(), F.min("rate").alias("least")).first()
