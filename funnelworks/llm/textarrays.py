@@ -15,18 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES = 8 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
 def small_batches(df: DataFrame) -> DataFrame:
-    """``df``, in a session that hands whole texts to Python a thousand rows at a time.
+    """``df``, in a session that hands whole texts to Python a few megabytes at a time.
 
-    Spark's default of ten thousand suits short rows; whole documents would fill the
-    memory of both sides.
+    Spark's defaults suit short rows; whole documents would fill the memory of both
+    sides. The settings stay on the session, as they count when the plan runs.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df
 
 
@@ -85,7 +87,8 @@ def _powers(base: int, size: int) -> np.ndarray:
 def hash_sums(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hashes`` takes the hash of any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * _powers(_BASE, len(data))[: len(data)], out=sums[1:])
+    # A zero byte must count too, so that a text differs from the same text with a NUL behind it.
+    np.cumsum((data + np.uint64(1)) * _powers(_BASE, len(data))[: len(data)], out=sums[1:])
     return sums
 
 
