@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from funnelworks.session import checkpoint_root
 
 
+ONE_TASK_EDGES = 200_000  # 3 MB; below this, dealing out the edges costs more than the work.
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from there."""
     spark = df.sparkSession
@@ -23,12 +26,15 @@ def components(edges: DataFrame) -> DataFrame:
     the smallest of them, first those above the node, then those below it, which
     shortens paths until only stars around the roots remain. Minima are taken by
     partial aggregation and joined back, so a node with many neighbours stays
-    spread over tasks.
+    spread over tasks. A short edge list stays in one task and is never shuffled.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
     links = checkpointed(edges.filter("a != b").select(low.alias("a"), high.alias("b")).distinct())
+    if links.count() <= ONE_TASK_EDGES:
+        links = links.coalesce(1)
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.select(F.explode(ways).alias("way")).select("way.*")
         lowest = both.groupBy("a").agg(F.min("b").alias("least"))
         lowest = lowest.select("a", F.least("a", "least").alias("least"))
         upper = both.filter("b > a").join(lowest, "a").select(F.col("least").alias("a"), "b").distinct()

@@ -32,11 +32,12 @@ SHINGLE_WORDS = 5
 PERCENT = 85  # Least intersection, in percent of the union.
 TREES = 32
 DEPTH = 8  # Minima that an order compares; ties beyond them are broken by hash.
-NEIGHBOURS = 8  # Following documents in each order that a document is compared with.
-SKETCH_BITS = 128
-# At 85% similarity 118 of 128 sketch bits agree on average, and fewer than this in one case of 10^7.
-LEAST_AGREEMENT = 102
-BEST = 2
+NEIGHBOURS = 4  # Following documents in each order that a document is compared with.
+SKETCH_BITS = 256
+# At 85% similarity 237 of 256 sketch bits agree on average, and fewer than this in one case of a million.
+LEAST_AGREEMENT = 216
+_SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
+BEST = 4  # Candidates of a document that are read first.
 BROADCAST_ROWS = 1_000_000  # 16 MB of keys.
 
 _SEEDS = np.random.default_rng(7).integers(1 << 62, size=TREES * DEPTH).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -99,15 +100,15 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lower = np.zeros(len(node), np.uint64)
             for k in range(4, DEPTH):
                 lower = lower << np.uint64(16) | own[:, k]
-            columns = [upper.view(np.int64), lower.view(np.int64), node, sketch[:, 0].copy(), sketch[:, 1].copy()]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["upper", "lower", "node", "s", "t"])
+            columns = [upper.view(np.int64), lower.view(np.int64), node, *sketch.T.copy()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["upper", "lower", "node", *_SKETCH])
 
 
 def _near_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of rows that stand close together and whose sketches agree."""
-    before = np.zeros((4, 0), np.int64)
+    before = np.zeros((2 + len(_SKETCH), 0), np.int64)
     for batch in batches:
-        rows = np.stack([batch.column(c).to_numpy() for c in ("upper", "node", "s", "t")])
+        rows = np.stack([batch.column(c).to_numpy() for c in ("upper", "node", *_SKETCH)])
         rows = np.concatenate([before, rows], axis=1)
         fresh = before.shape[1]
         found = []
@@ -126,7 +127,7 @@ def _near_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def candidates(sets: DataFrame) -> DataFrame:
     """Pairs of nodes (``a`` < ``b``) close together in some order, with their sketches' agreement."""
-    schema = "upper bigint, lower bigint, node bigint, s bigint, t bigint"
+    schema = ", ".join(f"{c} bigint" for c in ("upper", "lower", "node", *_SKETCH))
     placed = sets.select("node", "minima").mapInArrow(_tree_rows, schema)
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["upper", "lower", F.xxhash64("node", "upper")]
@@ -157,17 +158,31 @@ def _with_links(percent: int, shingle_words: int):
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough; ``texts`` has one text per node."""
+    """The checkpointed ``pairs`` whose full shingle sets are similar enough; ``texts`` has one text per node.
+
+    A text is sent once per pair that it comes first in. Few pairs go to the texts, so that a
+    short list doesn't set all texts moving.
+    """
+    few = pairs.count() <= BROADCAST_ROWS
+    pairs = pairs.select("a", "b")
+    seconds = pairs.select("b").distinct()
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    first = first.join(F.broadcast(pairs) if few else pairs, "a")
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    whole = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+    second = second.join(F.broadcast(seconds) if few else seconds, "b", "left_semi")
+    whole = first.join(second, "b").select("a", "b", "text_a", "text_b")
     return whole.mapInArrow(_with_links(percent, shingle_words), "a bigint, b bigint")
 
 
+def _nodes(pairs: DataFrame) -> DataFrame:
+    """Each node once per pair that names it."""
+    return pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b"))
+
+
 def _texts_of(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
     """``node`` and ``text`` of every node that some pair names."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = sets.join(named, "node").select("doc_id").distinct()
+    named = checkpointed(_nodes(pairs).distinct())
+    keys = checkpointed(sets.join(named, "node").select("doc_id").distinct())
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
 
@@ -188,25 +203,28 @@ def _texts_of(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words:
 
 
 def _across(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different groups so far, with their groups."""
+    """The pairs whose ends are in different groups so far."""
     for end in ("a", "b"):
         root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
         pairs = pairs.join(root, end, "left")
-    return pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
+    return pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
-def _to_centres(apart: DataFrame, roots: DataFrame, links: DataFrame) -> DataFrame:
+def _to_centres(pairs: DataFrame, roots: DataFrame, links: DataFrame) -> DataFrame:
     """Pair each document near a group with the group's centre, its node with the most links.
 
     Copies that were each edited on their own may be similar to their source only, which a
     crowded order hides behind the other copies.
     """
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    degree = _nodes(links).groupBy("node").count()
     centres = degree.join(roots, "node").groupBy("root").agg(F.max(F.struct("count", "node")).alias("top"))
+    members = roots.join(centres, "root").select("node", "root", F.col("top.node").alias("centre"))
     proposed = None
     for near, far in (("a", "b"), ("b", "a")):
-        to = centres.select(F.col("root").alias(f"root_{far}"), F.col("top.node").alias("centre"))
-        ends = apart.join(to, f"root_{far}").filter(F.col("centre") != F.col(far))
+        beside = pairs.join(members.withColumnRenamed("node", far), far)
+        own = roots.select(F.col("node").alias(near), F.col("root").alias("own"))
+        beside = beside.select(near, "root", "centre").distinct().join(own, near, "left")
+        ends = beside.filter(F.coalesce("own", near) != F.col("root"))
         ends = ends.select(F.least(near, "centre").alias("a"), F.greatest(near, "centre").alias("b"))
         proposed = ends if proposed is None else proposed.unionByName(ends)
     return proposed.distinct()
@@ -233,19 +251,19 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle_words: in
     ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
     best = ends.withColumn("place", place).filter(F.col("place") <= BEST)
-    best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    best = checkpointed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = checkpointed(confirmed(best, texts, percent, shingle_words))
-    rest = _across(pairs.join(best, ["a", "b"], "left_anti"), components(links))
-    links = checkpointed(links.unionByName(confirmed(rest, texts, percent, shingle_words)))
-    tried = best.limit(0)
+    pairs = pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
+    pairs = checkpointed(_across(pairs, components(links)))
+    links = checkpointed(links.unionByName(confirmed(pairs, texts, percent, shingle_words)))
+    tried = best.unionByName(pairs)
     while True:
         roots = components(links)
-        proposed = _to_centres(_across(pairs, roots), roots, links).join(tried, ["a", "b"], "left_anti")
-        proposed = checkpointed(proposed)
-        found = checkpointed(confirmed(proposed, texts, percent, shingle_words))
+        tests = checkpointed(_to_centres(pairs, roots, links).join(tried, ["a", "b"], "left_anti"))
+        found = checkpointed(confirmed(tests, texts, percent, shingle_words))
         if found.isEmpty():
             break
-        tried, links = tried.unionByName(proposed), links.unionByName(found)
+        tried, links = tried.unionByName(tests), links.unionByName(found)
     named = sets.select("node", "doc_id").join(roots, "node", "left")
     named = named.select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

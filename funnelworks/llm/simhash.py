@@ -4,17 +4,19 @@ A document's fingerprint has a bit for each bit position that is set in more
 than half of its shingles' hashes. Documents whose fingerprints differ in at
 most two bits are linked, and linked documents form groups.
 
-Links are found without comparing pairs. Each fingerprint is cut into segments,
-and within each segment all values in a Hamming ball of radius one are
-enumerated while the other segment stays as it is. These are the keys of the
-lookup tables: two fingerprints at distance two or less share one. Distinct
-fingerprints under one key number at most 65, so no key is hot however many
-copies there are. Each match is verified on the complete fingerprint.
+Links are found without comparing pairs. Two fingerprints that differ in two bits agree
+in at least three of five segments, so tables over each three segments tell which
+fingerprints have any neighbour at all. For those alone, Hamming balls are enumerated: in
+each half all values within one bit, while the other half stays as it is. Two fingerprints
+at distance two or less share such a key. Distinct fingerprints under one key number at
+most 65, so no key is hot however many copies there are. Each match is verified on the
+complete fingerprint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +67,21 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return small_batches(texts).mapInArrow(marks, "doc_id bigint, bits bigint")
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def with_neighbours(values: DataFrame) -> DataFrame:
+    """The distinct fingerprints that agree with another one in three of five segments."""
+    segments = [sum(1 << bit for bit in range(k * 64 // 5, (k + 1) * 64 // 5)) for k in range(5)]
+    masks = [_signed(sum(three)) for three in combinations(segments, 3)]
+    keys = F.array(*[F.struct(F.lit(k).alias("table"), F.col("bits").bitwiseAND(m).alias("key")) for k, m in enumerate(masks)])
+    placed = values.select("bits", F.explode(keys).alias("place")).select("bits", "place.*")
+    shared = placed.groupBy("table", "key").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
+    shared = checkpointed(shared.filter("low != high").select("table", "key"))
+    return placed.join(shared, ["table", "key"], "left_semi").select("bits").distinct()
+
+
 def links(values: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) that connect the distinct fingerprints at distance two or less.
 
@@ -73,8 +90,11 @@ def links(values: DataFrame) -> DataFrame:
     """
     segments = [range(0, 32), range(32, 64)]
     balls = [0, *(1 << bit for segment in segments for bit in segment)]
-    masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("bigint") for m in balls])
-    keyed = values.select("bits", F.explode(masks).alias("mask"))
+    masks = F.array(*[F.lit(_signed(m)).cast("bigint") for m in balls])
+    near = checkpointed(with_neighbours(values))
+    # Each row grows 65-fold, so they are dealt out before, not after.
+    near = near.repartition(int(near.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    keyed = near.select("bits", F.explode(masks).alias("mask"))
     keyed = keyed.select("bits", F.col("bits").bitwiseXOR(F.col("mask")).alias("key"))
     # Most keys have a single fingerprint; these go before any list is built.
     shared = keyed.groupBy("key").agg(
