@@ -244,9 +244,11 @@ class TableStore:
         if part:
             touched = [r[0] for r in staged.select(part).distinct().collect()]
             if not touched:
+                self.discard(run)
                 return self.read(spec)
             existing = self.read_partitions(spec, touched)
         elif staged.isEmpty():
+            self.discard(run)
             return self.read(spec)
         else:
             existing = self.read(spec)
@@ -266,7 +268,7 @@ class TableStore:
     def _stage_and_commit(self, spec: TableSpec, merged: DataFrame, run: str) -> DataFrame:
         merged.write.mode("errorifexists").parquet(f"{run}/merged")
         self._commit(spec, run)
-        self._discard(run)
+        self.discard(run)
         return self.read(spec)
 
     def _commit(self, spec: TableSpec, run: str) -> None:
@@ -274,8 +276,12 @@ class TableStore:
         self._write(spec, staged)
         self._touch(f"{run}/_COMMITTED")
 
-    def _discard(self, run: str) -> None:
-        """Delete a run folder that this merge made, once its rows are in the table."""
+    def has_rows(self, path: str) -> bool:
+        """Whether a Parquet folder was written at ``path``."""
+        return self._exists(f"{path}/_SUCCESS")
+
+    def discard(self, run: str) -> None:
+        """Delete a folder that this run made, once its rows are in the table."""
         fs, p = self._fs(run)
         fs.delete(p, True)
 

@@ -103,12 +103,12 @@ def _misfits(totals: DataFrame, spec: TableSpec) -> Column:
     return faults(*found)
 
 
-def merge_gated(
+def checked_totals(
     store: TableStore, spec: TableSpec, source: str, items: DataFrame, totals: DataFrame, key: str
 ) -> DataFrame:
-    """Merge the totals of an ad batch that fit into ``spec``; set the rest and refused items aside.
+    """The totals of an ad batch that ``spec`` can hold; other totals and refused items are set aside.
 
-    ``totals`` are summed from the storable ``items``. Returns the stored table.
+    ``totals`` are summed from the storable ``items``; ``key`` is their column beside the date.
     """
     checked = totals.withColumn("faults", _misfits(totals, spec))
     sums = checked.select(
@@ -118,7 +118,7 @@ def merge_gated(
     aside = refused(items, source).unionByName(refused(sums, source))
     if not aside.isEmpty():
         store.upsert(SET_ASIDE, aside)
-    return store.upsert(spec, storable(checked).drop("faults"))
+    return storable(checked).drop("faults")
 
 
 def read_set_aside(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ into the stored tables. Cross-channel reports align the four tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +20,10 @@ from funnelworks import tables
 from funnelworks.functions.numbers import decimal_from_text, whole_from_text
 from funnelworks.functions.text import blank_to_null, first_present
 from funnelworks.functions.times import iso_date_prefix
-from funnelworks.operators.store import store_for
+from funnelworks.operators.store import TableSpec, TableStore, conform, store_for
 from funnelworks.operators.topk import top_k_per_group
+from funnelworks.plans import ad_gate
+from funnelworks.plans.ad_gate import count_fault, faults, money_fault
 from funnelworks.sources import read_landed
 from funnelworks.sources.pages import (
     AD_ITEM_PATHS,
@@ -77,6 +81,14 @@ def search_ads_items(pages: DataFrame, pick: str = "latest") -> DataFrame:
         whole_from_text(m["keywordId"]).alias("keyword_id"),
         m["keywordText"].alias("keyword_text"),
         F.coalesce(m["keywordText"], F.lit(UNKNOWN_KEYWORD)).alias("keyword"),
+        "report_date",
+        "item_no",
+        m["keywordText"].alias("item_key"),
+        faults(
+            *[count_fault(c, t[c]) for c in ("impressions", "taps", "installs")],
+            money_fault("localSpend", t["localSpend"]["amount"], 2),
+            money_fault("avgCPT", t["avgCPT"]["amount"], 2),
+        ),
         _whole(t["impressions"]).alias("impressions"),
         _whole(t["taps"]).alias("taps"),
         _whole(t["installs"]).alias("installs"),
@@ -91,7 +103,11 @@ def search_ads_keywords(pages: DataFrame, pick: str = "latest") -> DataFrame:
     Items sharing a key (one keyword in several campaigns or accounts) are
     summed and their cost per tap recomputed; a key with one item keeps its own.
     """
-    agg = search_ads_items(pages, pick).groupBy("date", "keyword").agg(
+    return conform(_search_totals(search_ads_items(pages, pick)), tables.SEARCH_KEYWORDS)
+
+
+def _search_totals(items: DataFrame) -> DataFrame:
+    agg = items.groupBy("date", "keyword").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("impressions").alias("impressions"),
         F.sum("taps").alias("taps"),
@@ -106,8 +122,8 @@ def search_ads_keywords(pages: DataFrame, pick: str = "latest") -> DataFrame:
         "impressions",
         "taps",
         "installs",
-        F.col("spend").cast("decimal(10,2)").alias("spend"),
-        cpt.cast("decimal(10,2)").alias("cpt"),
+        "spend",
+        cpt.alias("cpt"),
     )
 
 
@@ -116,9 +132,7 @@ def search_ads_keywords_job(spark: SparkSession, base_dir: str, warehouse: str |
 
     Keys shared by several items are listed by :func:`constraint_check`.
     """
-    batch = search_ads_keywords(read_landed(spark, base_dir, "ad_pages"))
-    stored = store_for(spark, warehouse).upsert(tables.SEARCH_KEYWORDS, batch)
-    return stored.select(*tables.SEARCH_KEYWORDS.data_columns)
+    return _job(spark, base_dir, warehouse, "search_ads")
 
 
 def keyed_upsert(
@@ -172,7 +186,16 @@ def google_ads_items(pages: DataFrame) -> DataFrame:
     """Items of enabled campaigns dated on their report day, from the current pages."""
     items = explode_items(source_pages(pages, "google_ads"), GOOGLE_ADS_BODY, "results", _KEEP)
     i = F.col("item")
+    cost = i["metrics"]["cost_micros"]
+    spend = (whole_from_text(cost).cast("decimal(38,6)") / F.lit(1_000_000)).try_cast("decimal(10,2)")
     return items.select(
+        "page_id",
+        "item_no",
+        i["campaign"]["name"].alias("item_key"),
+        faults(
+            *[count_fault(c, i["metrics"][c]) for c in ("impressions", "clicks", "conversions")],
+            money_fault("cost_micros", cost, 2, spend),
+        ),
         "account_id",
         "report_date",
         iso_date_prefix(i["segments"]["date"]).alias("date"),
@@ -192,10 +215,14 @@ def google_ads_items(pages: DataFrame) -> DataFrame:
 
 def google_ads_campaigns(pages: DataFrame) -> DataFrame:
     """Enabled campaigns on their report day, per (date, campaign); same-named campaigns summed."""
-    return google_ads_items(pages).groupBy("date", "campaign").agg(
+    return conform(_google_totals(google_ads_items(pages)), tables.GOOGLE_CAMPAIGNS)
+
+
+def _google_totals(items: DataFrame) -> DataFrame:
+    return items.groupBy("date", "campaign").agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
-        F.sum("spend").cast("decimal(10,2)").alias("spend"),
+        F.sum("spend").alias("spend"),
         F.sum("conversions").alias("conversions"),
     )
 
@@ -205,6 +232,13 @@ def meta_ads_items(pages: DataFrame) -> DataFrame:
     items = explode_items(source_pages(pages, "meta_ads"), META_ADS_BODY, "data", _KEEP)
     i = F.col("item")
     return items.select(
+        "page_id",
+        "item_no",
+        i["campaign_name"].alias("item_key"),
+        faults(
+            *[count_fault(c, i[c]) for c in ("impressions", "clicks", "reach")],
+            *[money_fault(c, i[c], 2) for c in ("spend", "cpm")],
+        ),
         "account_id",
         "report_date",
         F.coalesce(iso_date_prefix(i["date_start"]), F.col("report_date")).alias("date"),
@@ -219,7 +253,11 @@ def meta_ads_items(pages: DataFrame) -> DataFrame:
 
 def meta_ads_campaigns(pages: DataFrame) -> DataFrame:
     """Social-ad campaign delivery per (date, campaign), over every page of a report."""
-    agg = meta_ads_items(pages).groupBy("date", "campaign").agg(
+    return conform(_meta_totals(meta_ads_items(pages)), tables.META_CAMPAIGNS)
+
+
+def _meta_totals(items: DataFrame) -> DataFrame:
+    agg = items.groupBy("date", "campaign").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
@@ -235,9 +273,9 @@ def meta_ads_campaigns(pages: DataFrame) -> DataFrame:
         "campaign",
         "impressions",
         "clicks",
-        F.col("spend").cast("decimal(10,2)").alias("spend"),
+        "spend",
         "reach",
-        cpm.cast("decimal(10,2)").alias("cpm"),
+        cpm.alias("cpm"),
     )
 
 
@@ -252,6 +290,14 @@ def reddit_ads_items(pages: DataFrame) -> DataFrame:
         return F.when(has_attr, i["attributes"][name]).otherwise(i[name])
 
     return items.select(
+        "page_id",
+        "item_no",
+        field("campaign_id").alias("item_key"),
+        faults(
+            *[count_fault(c, field(c)) for c in ("impressions", "clicks")],
+            money_fault("spend", field("spend"), 2),
+            *[money_fault(c, field(c), 4) for c in ("ecpm", "ecpc")],
+        ),
         "account_id",
         "report_date",
         iso_date_prefix(first_present(field("date"), field("date_start"))).alias("date"),
@@ -267,7 +313,11 @@ def reddit_ads_items(pages: DataFrame) -> DataFrame:
 
 def reddit_ads_campaigns(pages: DataFrame) -> DataFrame:
     """Community-site campaign metrics per (date, campaign_id), all report days."""
-    agg = reddit_ads_items(pages).groupBy("date", "campaign_id").agg(
+    return conform(_reddit_totals(reddit_ads_items(pages)), tables.REDDIT_CAMPAIGNS)
+
+
+def _reddit_totals(items: DataFrame) -> DataFrame:
+    agg = items.groupBy("date", "campaign_id").agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
         F.sum("spend_usd").alias("spend_usd"),
@@ -279,30 +329,66 @@ def reddit_ads_campaigns(pages: DataFrame) -> DataFrame:
         F.col("_last.campaign_name").alias("campaign_name"),
         "impressions",
         "clicks",
-        F.col("spend_usd").cast("decimal(10,2)").alias("spend_usd"),
+        "spend_usd",
         F.col("_last.cpm").alias("cpm"),
         F.col("_last.cpc").alias("cpc"),
     )
 
 
-def _job(spark, base_dir, warehouse, build, spec) -> DataFrame:
-    batch = build(read_landed(spark, base_dir, "ad_pages"))
-    return store_for(spark, warehouse).upsert(spec, batch).select(*spec.data_columns)
+@dataclass(frozen=True)
+class AdJob:
+    """How one source's items become the rows of its stored table."""
+
+    name: str
+    spec: TableSpec
+    items: Callable[[DataFrame], DataFrame]
+    totals: Callable[[DataFrame], DataFrame]
+    key: str
+
+
+AD_JOBS = {
+    "search_ads": AdJob(
+        "search_ads_keywords_job", tables.SEARCH_KEYWORDS, search_ads_items, _search_totals, "keyword"
+    ),
+    "google_ads": AdJob("google_ads_job", tables.GOOGLE_CAMPAIGNS, google_ads_items, _google_totals, "campaign"),
+    "meta_ads": AdJob("meta_ads_job", tables.META_CAMPAIGNS, meta_ads_items, _meta_totals, "campaign"),
+    "reddit_ads": AdJob("reddit_ads_job", tables.REDDIT_CAMPAIGNS, reddit_ads_items, _reddit_totals, "campaign_id"),
+}
+
+
+def checked_batch(store: TableStore, source: str, pages: DataFrame) -> DataFrame:
+    """The rows of one source that can be merged; items that can't be stored are set aside first."""
+    job = AD_JOBS[source]
+    items = job.items(pages)
+    totals = job.totals(ad_gate.storable(items))
+    return conform(ad_gate.checked_totals(store, job.spec, source, items, totals, job.key), job.spec)
+
+
+def _job(spark: SparkSession, base_dir: str, warehouse: str | None, source: str) -> DataFrame:
+    store, spec = store_for(spark, warehouse), AD_JOBS[source].spec
+    batch = checked_batch(store, source, read_landed(spark, base_dir, "ad_pages"))
+    return store.upsert(spec, batch).select(*spec.data_columns)
 
 
 def google_ads_job(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge enabled search-engine campaigns into the stored campaign table; returns it."""
-    return _job(spark, base_dir, warehouse, google_ads_campaigns, tables.GOOGLE_CAMPAIGNS)
+    return _job(spark, base_dir, warehouse, "google_ads")
 
 
 def meta_ads_job(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge social-ad campaign delivery into the stored table; returns it."""
-    return _job(spark, base_dir, warehouse, meta_ads_campaigns, tables.META_CAMPAIGNS)
+    return _job(spark, base_dir, warehouse, "meta_ads")
 
 
 def reddit_ads_job(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge community-site campaign metrics into the stored table; returns it."""
-    return _job(spark, base_dir, warehouse, reddit_ads_campaigns, tables.REDDIT_CAMPAIGNS)
+    return _job(spark, base_dir, warehouse, "reddit_ads")
+
+
+def ad_merge_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the check before the ad merges finds, per source and day."""
+    pages = read_landed(spark, base_dir, "ad_pages")
+    return ad_gate.batch_faults({source: job.items(pages) for source, job in AD_JOBS.items()})
 
 
 # -- quarantine --------------------------------------------------------------

@@ -1,10 +1,10 @@
-"""The daily run: every source job for one target date, then the summary tables.
+"""The daily run: every source job for one target date, then the reports over the stored tables.
 
-Jobs run in order into one warehouse (the session's ``funnelworks.warehouse``
-or a fresh folder): product events, user journeys, the app store, the four
-paid channels, social pages, short video, video analytics and channel
-exports. The daily summary and the dashboard series are then rebuilt from the
-landed tables and stored. The result lists every stored table with its row
+Jobs run in order into one warehouse (the session's ``funnelworks.warehouse`` or a fresh
+folder), each over its own window: the paid channels, social pages, short video, the app
+store, video analytics, product events and user journeys, then channel exports and the watch
+log. The daily summary and the dashboard series are computed from the stored tables alone, so
+they hold every day that some run has stored. The result lists every stored table with its row
 count, so a scheduler can check the run.
 """
 
@@ -15,43 +15,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks import tables
 from funnelworks.functions.times import as_date
-from funnelworks.operators.store import TableSpec, store_for
-from funnelworks.plans import ads, dashboard, events, journey, social, store_reports, studio, video
+from funnelworks.operators.store import TableStore, store_for
+from funnelworks.plans import dashboard, events, studio, views
+from funnelworks.plans.target_run import Step, run_steps, target_steps
 from funnelworks.session import warehouse_root
-
-DAILY_SUMMARY = TableSpec(
-    "daily_summary",
-    (
-        ("date", "date", None),
-        ("store_impressions", "bigint", 0),
-        ("store_page_views", "bigint", 0),
-        ("store_downloads", "bigint", 0),
-        ("yt_views", "bigint", 0),
-        ("yt_impressions", "bigint", 0),
-        ("yt_ctr", "decimal(6,2)", 0),
-        ("sessions", "bigint", 0),
-        ("meta_spend", "decimal(12,2)", 0),
-        ("google_spend", "decimal(12,2)", 0),
-    ),
-    key=("date",),
-    partition_by="date",
-)
-DASHBOARD_SERIES = TableSpec(
-    "dashboard_series",
-    (
-        ("date", "date", None),
-        ("store_impressions", "bigint", 0),
-        ("store_page_views", "bigint", 0),
-        ("store_downloads", "bigint", 0),
-        ("sessions", "bigint", 0),
-        ("active_devices", "bigint", 0),
-        ("yt_views", "bigint", 0),
-        ("impressions_scaled", "decimal(12,1)", 0),
-    ),
-    key=("date",),
-    partition_by="date",
-)
+from funnelworks.sources import read_landed
+
+
+def _whole_steps(store: TableStore, base_dir: str) -> list[Step]:
+    """Jobs over inputs that land whole each time: channel exports and the watch log."""
+    exports = read_landed(store.spark, base_dir, "studio_exports")
+    watched = read_landed(store.spark, base_dir, "video_views")
+    return [
+        Step("studio_totals_job", tables.STUDIO_TOTALS, lambda: studio.studio_totals(exports)),
+        Step("studio_chart_job", tables.STUDIO_CHART, lambda: studio.studio_chart(exports)),
+        Step("studio_video_stats_job", tables.STUDIO_VIDEO_STATS, lambda: studio.studio_video_stats(exports)),
+        Step("video_views_daily", tables.VIDEO_VIEWS_DAILY, lambda: views.video_views_daily(watched)),
+    ]
 
 
 def daily_run_all(
@@ -61,41 +43,18 @@ def daily_run_all(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Run every job for ``target_date`` into one warehouse; one row per stored table."""
-    root = warehouse or warehouse_root(spark)
     target = as_date(target_date)
-    as_of = target + dt.timedelta(days=1)
-    steps = [
-        ("firebase_events", lambda: events.event_counts_job(spark, base_dir, target, warehouse=root)),
-        ("firebase_user_props", lambda: events.user_property_counts_job(spark, base_dir, target, warehouse=root)),
-        ("firebase_user_behavior", lambda: events.user_behavior_job(spark, base_dir, as_of, warehouse=root)),
-        ("firebase_user_journey", lambda: journey.user_journey_job(spark, base_dir, as_of, warehouse=root)),
-        ("app_store_daily", lambda: store_reports.store_daily_job(spark, base_dir, warehouse=root)),
-        ("apple_ads_keywords", lambda: ads.search_ads_keywords_job(spark, base_dir, warehouse=root)),
-        ("google_ads_daily", lambda: ads.google_ads_job(spark, base_dir, warehouse=root)),
-        ("meta_ads_daily", lambda: ads.meta_ads_job(spark, base_dir, warehouse=root)),
-        ("reddit_ads_daily", lambda: ads.reddit_ads_job(spark, base_dir, warehouse=root)),
-        ("meta_page_daily", lambda: social.meta_page_job(spark, base_dir, warehouse=root)),
-        ("meta_post_insights", lambda: social.social_posts_job(spark, base_dir, target, warehouse=root)),
-        ("tiktok_account_daily", lambda: social.tiktok_account_job(spark, base_dir, warehouse=root)),
-        ("tiktok_video_insights", lambda: social.tiktok_videos_job(spark, base_dir, warehouse=root)),
-        ("youtube_channel_daily", lambda: video.channel_daily_job(spark, base_dir, warehouse=root)),
-        ("youtube_videos", lambda: video.top_videos_job(spark, base_dir, warehouse=root)),
-        ("youtube_video_daily", lambda: video.video_window_job(spark, base_dir, warehouse=root)),
-        ("yt_totals", lambda: studio.studio_totals_job(spark, base_dir, warehouse=root)),
-        ("yt_chart_data", lambda: studio.studio_chart_job(spark, base_dir, warehouse=root)),
-        ("yt_video_stats", lambda: studio.studio_video_stats_job(spark, base_dir, warehouse=root)),
-    ]
-    results = [(name, run()) for name, run in steps]
-    store = store_for(spark, root)
-    results.append(("daily_summary", store.upsert(DAILY_SUMMARY, dashboard.daily_summary_job(spark, base_dir))))
-    results.append(
-        ("dashboard_series", store.upsert(DASHBOARD_SERIES, dashboard.dashboard_series_job(spark, base_dir)))
-    )
+    store = store_for(spark, warehouse or warehouse_root(spark))
+    steps = [*target_steps(store, base_dir, target), *_whole_steps(store, base_dir)]
+    run_steps(store, f"daily-{target}", steps, target)
+    store.upsert(tables.DAILY_SUMMARY, dashboard.stored_daily_summary(store), stamp=target)
+    store.upsert(tables.DASHBOARD_SERIES, dashboard.stored_dashboard_series(store), stamp=target)
+    specs = list(dict.fromkeys([*(s.spec for s in steps), tables.DAILY_SUMMARY, tables.DASHBOARD_SERIES]))
     counts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i + 1).alias("step"), F.lit(name).alias("table"), "rows"
+        store.read(spec).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(number).alias("step"), F.lit(spec.name).alias("table"), "rows"
         )
-        for i, (name, df) in enumerate(results)
+        for number, spec in enumerate(specs, 1)
     ]
     out = counts[0]
     for c in counts[1:]:

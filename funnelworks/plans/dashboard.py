@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks import tables
+from funnelworks.operators.store import TableStore
 from funnelworks.plans import ads, events, store_reports, video
 from funnelworks.sources import read_landed
 
@@ -59,14 +61,13 @@ class Inputs:
         return video.first_channel(rows)
 
 
-def daily_summary(store: DataFrame, channel: DataFrame, sessions: DataFrame, pages: DataFrame) -> DataFrame:
+def daily_summary(store: DataFrame, channel: DataFrame, sessions: DataFrame, spend: DataFrame) -> DataFrame:
     """One row per active day: store, video, session and ad-spend measures, zero-filled.
 
     Active days are store days, video-channel days and days with sessions;
     days with only ad spend are absent, and only social and search-engine
-    spend are included.
+    spend are included. ``spend`` has a row per date and channel.
     """
-    spend = ads.daily_ad_spend(pages)
     sources = [
         store.select("date", *[F.col(c).alias(f"store_{c}") for c in ("impressions", "page_views", "downloads")]),
         channel.select("date", *[F.col(c).alias(f"yt_{c}") for c in ("views", "impressions", "ctr")]),
@@ -98,7 +99,34 @@ def daily_summary_job(
 ) -> DataFrame:
     """The daily summary from the landed tables. The video channel is by default the one with the smallest id."""
     i = Inputs(spark, base_dir, app_id, channel_id)
-    return daily_summary(i.store(), i.channel(), i.sessions(), i.pages())
+    return daily_summary(i.store(), i.channel(), i.sessions(), ads.daily_ad_spend(i.pages()))
+
+
+def _stored_channel(store: TableStore) -> DataFrame:
+    return video.first_channel(store.read(tables.CHANNEL_DAILY))
+
+
+def _stored_sessions(store: TableStore) -> DataFrame:
+    """Sessions and active devices per day, from the stored event counts."""
+    counts = store.read(tables.EVENT_COUNTS).where(F.col("event_name").isin("session_start", "app_open"))
+    is_session = F.col("event_name") == "session_start"
+    return counts.groupBy("date").agg(
+        F.sum(F.when(is_session, F.col("event_count")).otherwise(0)).alias("sessions"),
+        F.sum(F.when(is_session, 0).otherwise(F.col("unique_users"))).alias("active_devices"),
+    )
+
+
+def stored_daily_summary(store: TableStore) -> DataFrame:
+    """The daily summary of what the stored tables hold; nothing landed is read."""
+    specs = {"meta_ads": tables.META_CAMPAIGNS, "google_ads": tables.GOOGLE_CAMPAIGNS}
+    rows = [store.read(spec).select("date", F.lit(channel).alias("channel"), "spend") for channel, spec in specs.items()]
+    spend = reduce(DataFrame.unionByName, rows).groupBy("date", "channel").agg(F.sum("spend").alias("spend"))
+    return daily_summary(store.read(tables.STORE_DAILY), _stored_channel(store), _stored_sessions(store), spend)
+
+
+def stored_dashboard_series(store: TableStore) -> DataFrame:
+    """The dashboard's store-aligned series of what the stored tables hold."""
+    return dashboard_series(store.read(tables.STORE_DAILY), _stored_sessions(store), _stored_channel(store))
 
 
 def dashboard_series(store: DataFrame, sessions: DataFrame, channel: DataFrame) -> DataFrame:

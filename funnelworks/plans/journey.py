@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelworks import tables
@@ -66,14 +66,19 @@ def journey_stage(flags: Column, total_logs: Column, meeps: Column) -> Column:
     )
 
 
+def _total_logs() -> Column:
+    return _map_sum(F.col("health_determinants")) + _map_sum(F.col("health_indicators"))
+
+
+def _flag_count() -> Column:
+    flags = (F.coalesce(_get("profile_setup", k), F.lit(False)).cast("int") for k in tables.JOURNEY_FLAGS)
+    return sum(flags, F.lit(0))
+
+
 def flatten_journeys(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each user's latest record as the wide journey row."""
     as_of_ts = F.lit(utc_instant(as_of)).cast("timestamp")
     latest = latest_per_key(records, ["user_id"], ["fetched_at"])
-    flag_count = sum(
-        (F.coalesce(_get("profile_setup", k), F.lit(False)).cast("int") for k in tables.JOURNEY_FLAGS),
-        F.lit(0),
-    )
     parsed = latest.select(
         "user_id",
         "fetched_at",
@@ -88,8 +93,8 @@ def flatten_journeys(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         *[F.coalesce(_get("health_determinants", k), F.lit(0)).alias(k) for k in DETERMINANT_COUNTERS],
         *[F.coalesce(_get("health_indicators", k), F.lit(0)).alias(k) for k in INDICATOR_COUNTERS],
         *[F.coalesce(_get("mdric", k), F.lit(0)).alias(k) for k in MDRIC_COUNTERS],
-        (_map_sum(F.col("health_determinants")) + _map_sum(F.col("health_indicators"))).alias("total_logs"),
-        flag_count.alias("_flags"),
+        _total_logs().alias("total_logs"),
+        _flag_count().alias("_flags"),
         *[F.col(f"session.{c}").alias(c) for c in tables.JOURNEY_SESSION_TEXT],
     )
     recent = F.coalesce(F.col("last_meep_at"), F.col("last_log_at"))
@@ -135,5 +140,39 @@ def journey_stage_distribution_job(spark: SparkSession, base_dir: str, as_of=DEF
     return journey_stage_distribution(journey_classify(read_landed(spark, base_dir, "journey_users"), as_of))
 
 
+def journey_stage_history(records: DataFrame) -> DataFrame:
+    """Each user's stages as periods: ``valid_from``, ``valid_to`` (NULL for the open one), stage and records.
+
+    Records equal in user and fetch time are copies. Neighbouring records with the same stage are
+    one period, and a stage that comes back opens a new one. Only the record that opens a period
+    is kept with its place among the user's records, from which the period's length follows.
+    """
+    stage = journey_stage(_flag_count(), _total_logs(), F.coalesce(_get("mdric", "mdric_meeps"), F.lit(0)))
+    staged = records.select("user_id", "fetched_at", stage.alias("journey_stage")).groupBy("user_id", "fetched_at")
+    staged = staged.agg(F.min("journey_stage").alias("journey_stage"))
+    user = Window.partitionBy("user_id").orderBy("fetched_at")
+    before = F.lag("journey_stage").over(user)
+    numbered = staged.select(
+        "*",
+        (before.isNull() | (before != F.col("journey_stage"))).alias("_opens"),
+        F.row_number().over(user).alias("_place"),
+        F.count("*").over(Window.partitionBy("user_id")).alias("_all"),
+    )
+    opening = numbered.where("_opens")
+    next_place = F.coalesce(F.lead("_place").over(user), F.col("_all") + 1)
+    return opening.select(
+        "user_id",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(user).alias("valid_to"),
+        "journey_stage",
+        (next_place - F.col("_place")).cast("bigint").alias("records"),
+    )
+
+
+def journey_stage_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage periods of every user, over all landed journey records."""
+    return journey_stage_history(read_landed(spark, base_dir, "journey_users"))
+
+
 def as_of_instant(as_of=DEFAULT_AS_OF) -> dt.datetime:
     return utc_instant(as_of)

@@ -6,7 +6,7 @@ returns the same rows as the matching job; tests compare the two.
 
 from __future__ import annotations
 
-from funnelworks.plans import ads, events, social, store_reports, video, views
+from funnelworks.plans import ad_gate, ads, devices, events, landing, social, store_reports, video, views
 
 STATEMENTS: dict[str, str] = {
     "event_counts_job": events.EVENT_COUNTS_SQL,
@@ -30,4 +30,8 @@ STATEMENTS: dict[str, str] = {
     "store_lines_quarantine": store_reports.STORE_LINES_QUARANTINE_SQL,
     "meta_page_job": social.META_PAGE_DAILY_SQL,
     "tiktok_account_job": social.TIKTOK_ACCOUNT_DAILY_SQL,
+    "ad_merge_gate": ad_gate.AD_MERGE_GATE_SQL,
+    "rolling_active_devices": devices.ROLLING_ACTIVE_DEVICES_SQL,
+    "onboarding_timing": devices.ONBOARDING_TIMING_SQL,
+    "landing_gaps": landing.LANDING_GAPS_SQL,
 }

@@ -50,9 +50,9 @@ def source_pages(pages: DataFrame, source: str, pick: str = "latest") -> DataFra
 
 
 def explode_items(pages: DataFrame, body_schema: str, items: str, keep: list[str]) -> DataFrame:
-    """One row per element of the item array at ``items`` in each page body, as ``item``."""
+    """One row per element of the item array at ``items`` in each page body, as ``item_no`` and ``item``."""
     parsed = pages.select(*keep, F.from_json("body", body_schema).alias("_b"))
-    return parsed.select(*keep, F.explode(F.col(f"_b.{items}")).alias("item"))
+    return parsed.select(*keep, F.posexplode(F.col(f"_b.{items}")).alias("item_no", "item"))
 
 
 def insight_value(metric: Column) -> Column:

@@ -358,3 +358,47 @@ CHANNEL_METRICS = TableSpec(
     partition_by="date",
 )
 
+DAILY_SUMMARY = TableSpec(
+    "daily_summary",
+    (
+        ("date", "date", None),
+        ("store_impressions", "bigint", 0),
+        ("store_page_views", "bigint", 0),
+        ("store_downloads", "bigint", 0),
+        ("yt_views", "bigint", 0),
+        ("yt_impressions", "bigint", 0),
+        ("yt_ctr", "decimal(6,2)", 0),
+        ("sessions", "bigint", 0),
+        ("meta_spend", "decimal(12,2)", 0),
+        ("google_spend", "decimal(12,2)", 0),
+    ),
+    key=("date",),
+    partition_by="date",
+)
+DASHBOARD_SERIES = TableSpec(
+    "dashboard_series",
+    (
+        ("date", "date", None),
+        ("store_impressions", "bigint", 0),
+        ("store_page_views", "bigint", 0),
+        ("store_downloads", "bigint", 0),
+        ("sessions", "bigint", 0),
+        ("active_devices", "bigint", 0),
+        ("yt_views", "bigint", 0),
+        ("impressions_scaled", "decimal(12,1)", 0),
+    ),
+    key=("date",),
+    partition_by="date",
+)
+
+VIDEO_VIEWS_DAILY = TableSpec(
+    "video_views_daily",
+    (
+        ("date", "date", None),
+        ("views", L, 0),
+        ("watch_time_min", "decimal(14,1)", 0),
+        ("videos", L, 0),
+    ),
+    key=("date",),
+    partition_by="date",
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows
-from funnelworks.plans import ads, events, oracle, social, store_reports, video, views
+from funnelworks.plans import ads, devices, events, landing, oracle, social, store_reports, video, views
 
 JOBS = {
     "event_counts_job": events.event_counts_job,
@@ -29,6 +29,10 @@ JOBS = {
     "store_lines_quarantine": store_reports.store_lines_quarantine_job,
     "meta_page_job": social.meta_page_job,
     "tiktok_account_job": social.tiktok_account_job,
+    "ad_merge_gate": ads.ad_merge_gate_job,
+    "rolling_active_devices": devices.rolling_active_devices_job,
+    "onboarding_timing": devices.onboarding_timing_job,
+    "landing_gaps": landing.landing_gaps_job,
 }
 
 
