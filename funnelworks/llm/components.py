@@ -19,6 +19,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def compacted(edges: DataFrame) -> DataFrame:
+    """``checkpointed``, and in one partition if the list is short: what follows then needs no shuffles."""
+    edges = checkpointed(edges)
+    return edges.coalesce(1) if edges.count() <= ONE_TASK_EDGES else edges
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Map each node of ``edges`` (``a``, ``b``) to the smallest node it can reach.
 
@@ -29,9 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
     spread over tasks. A short edge list stays in one task and is never shuffled.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    links = checkpointed(edges.filter("a != b").select(low.alias("a"), high.alias("b")).distinct())
-    if links.count() <= ONE_TASK_EDGES:
-        links = links.coalesce(1)
+    links = compacted(edges.filter("a != b").select(low.alias("a"), high.alias("b")).distinct())
     while True:
         ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
         both = links.select(F.explode(ways).alias("way")).select("way.*")

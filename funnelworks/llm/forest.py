@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelworks.llm.components import checkpointed, components
+from funnelworks.llm.components import checkpointed, compacted, components
 from funnelworks.llm.shingles import shingle_sets
 from funnelworks.llm.textarrays import mixed, small_batches
 
@@ -245,22 +245,22 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle_words: in
         F.min("doc_id").alias("doc_id"), F.first("minima").alias("minima")
     )
     sets = checkpointed(sets)
-    pairs = checkpointed(candidates(sets))
+    pairs = compacted(candidates(sets))
     texts = checkpointed(_texts_of(docs, sets, pairs, shingle_words))
     # Each document's best candidates join most groups; only pairs across groups remain to be read.
     ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
     best = ends.withColumn("place", place).filter(F.col("place") <= BEST)
-    best = checkpointed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = checkpointed(confirmed(best, texts, percent, shingle_words))
+    best = compacted(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = compacted(confirmed(best, texts, percent, shingle_words))
     pairs = pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
-    pairs = checkpointed(_across(pairs, components(links)))
-    links = checkpointed(links.unionByName(confirmed(pairs, texts, percent, shingle_words)))
+    pairs = compacted(_across(pairs, components(links)))
+    links = compacted(links.unionByName(confirmed(pairs, texts, percent, shingle_words)))
     tried = best.unionByName(pairs)
     while True:
         roots = components(links)
-        tests = checkpointed(_to_centres(pairs, roots, links).join(tried, ["a", "b"], "left_anti"))
-        found = checkpointed(confirmed(tests, texts, percent, shingle_words))
+        tests = compacted(_to_centres(pairs, roots, links).join(tried, ["a", "b"], "left_anti"))
+        found = compacted(confirmed(tests, texts, percent, shingle_words))
         if found.isEmpty():
             break
         tried, links = tried.unionByName(tests), links.unionByName(found)

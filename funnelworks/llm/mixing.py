@@ -12,6 +12,7 @@ Everything here is DataFrame expressions.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 from operator import add
 
@@ -29,8 +30,6 @@ MARKERS = ("th", "sch", "ung", "ü", "ä", "ción", "ó", "ñ", "é", "è", "eu"
 EVIDENCE = 30.0
 #: Targets count as out of reach after so many rounds that bring them no nearer.
 PATIENCE = 10
-#: The mix grows so many times at most. Undecided documents can put targets out of reach at any size.
-MOST_GROWTH = 2.0
 TOLERANCE = 1e-4
 
 
@@ -95,7 +94,8 @@ def mixing_rates(
     ``copies``, the rate rounded up or down by a hash of the key. Rates don't fall below
     ``least_rate``. ``total_tokens`` is the size of the mix; by default the smallest for
     which no domain has to shrink. With a least rate the mix grows beyond that as far as the
-    targets need it, up to ``MOST_GROWTH`` times. A null text has no tokens; a domain without tokens can't
+    targets need it. Undecided documents can put targets out of reach at any size; a warning
+    then names the remaining gap. A null text has no tokens; a domain without tokens can't
     be reached and the others keep their weights. Rows that repeat a key get equal copies.
     """
     domains = sorted(targets)
@@ -111,7 +111,9 @@ def mixing_rates(
         total_tokens = max((h / w for h, w in zip(have, weights) if w), default=0.0)
     scale = [max(h, 1.0) for h in have]
     now, moved = have, [0.0] * len(domains)
-    nearest, waited, most = float("inf"), 0, MOST_GROWTH * total_tokens
+    # If every token belonged to the domain with the smallest target, the mix would need this size.
+    most = max(total_tokens, sum(have) / min((w for w in weights if w), default=1.0))
+    nearest, waited = float("inf"), 0
     while waited < PATIENCE:
         wanted = [total_tokens * w for w in weights]
         gap = max((abs(n - w) / max(w, 1.0) for n, w, h in zip(now, wanted, have) if h), default=0.0)
@@ -128,6 +130,8 @@ def mixing_rates(
         # is a sum over its domains, so the steps so far add up to one number per domain.
         moved = [m + (w - n) / s for m, n, w, s in zip(moved, now, wanted, scale)]
         now = masses(_projected(share, moved, least_rate))
+    else:
+        warnings.warn(f"token targets are missed by up to {gap:.2%} of a domain's target", stacklevel=2)
     rate = _projected(share, moved, least_rate)
     uniform = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     rated = rows.select("doc_id", "tokens", "posterior", rate.alias("rate"))

@@ -64,6 +64,17 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch):
     assert again.columns == docs.columns and again.count() == docs.count()
 
 
+def test_a_final_nul_is_part_of_a_text(spark):
+    # Two texts that differ in their last byte only, and a word with a NUL beside the same word without.
+    text = _prose(1, 30)
+    rows = [(1, "start " + text, "en"), (2, text[-60:] + "\0", "en")]
+    found = {r.doc_id: r for r in passages.repeated_passages(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()}
+    assert (found[2].n_bytes, found[2].n_removed) == (61, 60)
+    words = np.frombuffer(b"stonestone\0", np.uint8)
+    hashes = passages.span_hashes(passages.hash_sums(words), np.array([0, 5, 5]), np.array([5, 10, 11]))
+    assert hashes[0] == hashes[1] != hashes[2]
+
+
 def test_edge_passages_do_not_depend_on_the_size_of_a_comparison(monkeypatch):
     texts = [t.encode() for _, t, _ in _texts() if t]
     parsed = passages.parse(pa.table({"doc_id": list(range(len(texts))), "text": pa.array(texts, pa.binary())}))
