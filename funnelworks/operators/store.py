@@ -9,13 +9,13 @@ How a merge is written
 ----------------------
 1. The batch is conformed to the spec (casts, rounding to the declared decimal
    scale, defaults).
-2. Only the stored partitions the batch touches are read (the touched dates are
-   the one value list that reaches the Spark driver) and merged with the batch
-   in one full outer join on the key.
+2. Only the stored partitions the batch touches are read (the touched dates, or
+   buckets of the key's hash, are the one value list that reaches the Spark driver)
+   and merged with the batch in one full outer join on the key.
 3. The batch is computed once and written to ``_pending/<table>/<run>/batch``;
    the merged rows are staged in ``<run>/merged`` and only then written over
    the touched partitions (dynamic partition overwrite), or over the whole
-   table when it has no date partition. A first write into a table that does
+   table when it has neither dates nor buckets. A first write into a table that does
    not exist yet goes straight to the table.
 4. A ``_COMMITTED`` marker in the run folder closes the staged merge, and the run folder is
    deleted. While the files of an unpartitioned table are overwritten, readers get the
@@ -29,7 +29,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,10 @@ class TableSpec:
 
     ``columns`` holds ``(name, ddl_type, default)``; a default of ``None`` means
     the column is nullable with no default. ``partition_by`` names a date column
-    of the key whose partitions are rewritten one by one.
+    of the key whose partitions are rewritten one by one. Tables without a date, such
+    as those of users, can name a number of ``buckets`` instead: rows then lie in
+    folders by the hash of the first key column, and a merge rewrites only the buckets
+    of the keys it brings.
     """
 
     name: str
@@ -54,6 +57,18 @@ class TableSpec:
     partition_by: str | None = None
     keeps_created: bool = False
     stamped: bool = True
+    buckets: int = 0
+
+    @property
+    def folder_column(self) -> str | None:
+        """The column that the table's folders are named by, if it has any."""
+        return f"bucket_of_{self.buckets}" if self.buckets else self.partition_by
+
+    def with_folder(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column that says which folder each belongs to."""
+        if not self.buckets:
+            return rows
+        return rows.withColumn(self.folder_column, F.pmod(F.hash(self.key[0]), F.lit(self.buckets)))
 
     @property
     def data_columns(self) -> list[str]:
@@ -77,14 +92,7 @@ class TableSpec:
 
     def without(self, *names: str) -> "TableSpec":
         """The same table as it was before ``names`` were added."""
-        return TableSpec(
-            self.name,
-            tuple(c for c in self.columns if c[0] not in names),
-            self.key,
-            self.partition_by,
-            self.keeps_created,
-            self.stamped,
-        )
+        return replace(self, columns=tuple(c for c in self.columns if c[0] not in names))
 
 
 def conform(
@@ -175,14 +183,22 @@ class TableStore:
         runs = [f"{run}/merged" for run in self._children(f"{self.root}/_pending/{spec.name}")]
         return next((path for path in reversed(runs) if self._exists(f"{path}/_SUCCESS")), None)
 
+    def _unbucketed(self, spec: TableSpec) -> bool:
+        """Whether a table with buckets still holds files written before it had them."""
+        if not spec.buckets:
+            return False
+        fs, p = self._fs(self.path(spec))
+        return fs.exists(p) and any(s.isFile() and s.getPath().getName().endswith(".parquet") for s in fs.listStatus(p))
+
     def read_partitions(self, spec: TableSpec, values: list) -> DataFrame:
-        """The stored rows of the given partition values only.
+        """The stored rows of the given partition values (or buckets) only.
 
         Only those partition folders are listed and read, so a merge into a
         table with years of daily partitions touches just the days it changes.
         """
         root = self.path(spec)
-        paths = [f"{root}/{spec.partition_by}={v}" for v in values]
+        folders = ["__HIVE_DEFAULT_PARTITION__" if v is None else v for v in values]
+        paths = [f"{root}/{spec.folder_column}={folder}" for folder in folders]
         paths = [p for p in paths if self._exists(p)]
         if not paths:
             return self.spark.createDataFrame([], spec.schema)
@@ -203,9 +219,9 @@ class TableStore:
         rows = conform(rows, spec)
         for s in spec.stamp_columns:
             rows = rows.withColumn(s, F.current_timestamp())
-        w = rows.write.mode("overwrite")
-        if spec.partition_by:
-            w = w.partitionBy(spec.partition_by)
+        w = spec.with_folder(rows).write.mode("overwrite")
+        if spec.folder_column:
+            w = w.partitionBy(spec.folder_column)
         w.parquet(self.path(spec))
 
     # -- merges -------------------------------------------------------------
@@ -240,9 +256,9 @@ class TableStore:
         run = self._new_run(spec)
         batch.write.parquet(f"{run}/batch")
         staged = self.spark.read.schema(batch.schema).parquet(f"{run}/batch")
-        part = spec.partition_by
-        if part:
-            touched = [r[0] for r in staged.select(part).distinct().collect()]
+        part = spec.folder_column
+        if part and not self._unbucketed(spec):
+            touched = [r[0] for r in spec.with_folder(staged).select(part).distinct().collect()]
             if not touched:
                 self.discard(run)
                 return self.read(spec)
@@ -257,7 +273,7 @@ class TableStore:
 
     def replace_partitions(self, spec: TableSpec, rows: DataFrame, stamp=None) -> DataFrame:
         """Replace the partitions present in ``rows`` with ``rows``; others stay as they are."""
-        if not spec.partition_by:
+        if not spec.folder_column:
             raise ValueError(f"{spec.name} has no partition column")
         self.recover(spec)
         return self._stage_and_commit(spec, _fresh(spec, rows, stamp), self._new_run(spec))
@@ -287,15 +303,18 @@ class TableStore:
 
     def _write(self, spec: TableSpec, rows: DataFrame) -> None:
         """Overwrite the partitions present in ``rows`` (the whole table when unpartitioned)."""
-        rows = rows.select(*spec.all_columns)
-        if spec.partition_by:
-            # Rows of a date go together; adaptive execution splits a date that is too large for one task.
-            rows = rows.hint("rebalance", F.col(spec.partition_by))
+        rows = spec.with_folder(rows.select(*spec.all_columns))
+        part = spec.folder_column
+        if part:
+            # Rows of a folder go together; adaptive execution splits a folder that is too large for one task.
+            rows = rows.hint("rebalance", F.col(part))
         w = rows.write.mode("overwrite")
-        if spec.partition_by:
-            w = w.option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition_by)
+        if part:
+            # Files from before the table had buckets are replaced as a whole, once.
+            mode = "static" if self._unbucketed(spec) else "dynamic"
+            w = w.option("partitionOverwriteMode", mode).partitionBy(part)
         w.parquet(self.path(spec))
-        if spec.partition_by:
+        if part:
             # A dynamic partition overwrite leaves no success marker at the root.
             self._touch(f"{self.path(spec)}/_SUCCESS")
 

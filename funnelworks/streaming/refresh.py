@@ -1,12 +1,15 @@
 """Keep stored tables current as landed files arrive (Structured Streaming).
 
 Each stream reads a landing folder incrementally (``trigger(availableNow)``,
-a bounded number of files per micro-batch) and, in ``foreachBatch``, recomputes
-only what the batch touches from the landed table, then merges the result into
-the stored table. Distinct counts cannot be added across micro-batches, so no
-aggregation state is kept: a touched day is recomputed whole. A restarted
-stream resumes from its checkpoint; replaying a micro-batch recomputes the same
-values, so nothing is lost or counted twice.
+a bounded number of files per micro-batch) and, in ``foreachBatch``, merges what
+the batch changes into the stored table. What later batches need of earlier ones is
+kept in tables below the stream's checkpoint, partitioned by day: events per day, event
+name and device, and the current ad pages per report day. A micro-batch reads and
+rewrites only the days it touches of these, never the landing folder.
+
+A restarted stream resumes from its checkpoint, and replaying a micro-batch gives the
+same tables, so nothing is lost or counted twice. A stream with a new checkpoint starts
+with nothing kept and reads every landed file again.
 """
 
 from __future__ import annotations
@@ -15,13 +18,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks import tables
-from funnelworks.operators.store import TableSpec, store_for
+from funnelworks.functions.times import yyyymmdd_to_date
+from funnelworks.operators.latest import current_pages
+from funnelworks.operators.store import TableSpec, TableStore, store_for
 from funnelworks.plans import ads, events, journey
 from funnelworks.session import fresh_folder, prepare
-from funnelworks.sources import landed_path, read_landed
+from funnelworks.sources import landed_path
 from funnelworks.sources.pages import AD_PAGE_GROUP
 from funnelworks.sources.schemas import LANDED
 
+# Events per day, event name and device: before the latest micro-batch of the day, and added by it.
+DEVICE_EVENTS = TableSpec(
+    "device_events",
+    (
+        ("date", "date", None),
+        ("event_name", "string", None),
+        ("user_pseudo_id", "string", None),
+        ("earlier", "bigint", 0),
+        ("added", "bigint", 0),
+        ("batch", "bigint", None),
+    ),
+    key=("date", "event_name", "user_pseudo_id"),
+    partition_by="date",
+    stamped=False,
+)
+# The landed pages that count so far.
+CURRENT_AD_PAGES = TableSpec(
+    "current_ad_pages",
+    (
+        ("page_id", "bigint", None),
+        ("source", "string", None),
+        ("account_id", "string", None),
+        ("report_date", "date", None),
+        ("fetched_at", "timestamp", None),
+        ("page_no", "int", None),
+        ("body", "string", None),
+    ),
+    key=("report_date", "page_id"),
+    partition_by="report_date",
+    stamped=False,
+)
 # Per report day, the ad metrics each (source, account) contributed, by item date.
 AD_CONTRIBUTIONS = TableSpec(
     "ad_report_contributions",
@@ -75,22 +111,34 @@ def event_counts_stream(
 ) -> DataFrame:
     """Maintain the event-count table from arriving event files; returns the stored table.
 
-    Each micro-batch names the event days it touches; those days are recounted
-    over every landed final-table row and merged by (date, event_name).
+    Distinct devices can't be added up over micro-batches, so the devices of each day and
+    event are kept, and a batch recounts the days it has events of.
     """
     store = store_for(spark, warehouse)
     checkpoint = checkpoint or fresh_folder(spark, "event-counts-stream")
+    kept = TableStore(spark, f"{checkpoint}/kept")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        days = [
-            r[0]
-            for r in events.final_rows(batch).select("event_date").distinct().collect()
-            if r[0] is not None
-        ]
+        fresh = events.final_rows(batch).select(
+            yyyymmdd_to_date("event_date").alias("date"), "event_name", "user_pseudo_id"
+        )
+        days = [r[0] for r in fresh.select("date").distinct().collect()]
         if not days:
             return
-        raw = events.final_rows(read_landed(spark, base_dir, "app_events")).where(F.col("event_date").isin(days))
-        store.upsert(tables.EVENT_COUNTS, events.all_event_counts(raw))
+        kept.recover(DEVICE_EVENTS)
+        # What this same batch added before a restart doesn't count as earlier.
+        added = F.when(F.col("batch") == epoch_id, 0).otherwise(F.col("added"))
+        before = kept.read_partitions(DEVICE_EVENTS, days).withColumn("earlier", F.col("earlier") + added)
+        rows = before.withColumn("added", F.lit(0)).drop("batch").unionByName(
+            fresh.withColumns({"earlier": F.lit(0), "added": F.lit(1)})
+        )
+        sums = rows.groupBy(*DEVICE_EVENTS.key).agg(F.sum("earlier").alias("earlier"), F.sum("added").alias("added"))
+        kept.replace_partitions(DEVICE_EVENTS, sums.withColumn("batch", F.lit(epoch_id)))
+        counts = kept.read_partitions(DEVICE_EVENTS, days).groupBy("date", "event_name").agg(
+            F.sum(F.col("earlier") + F.col("added")).alias("event_count"),
+            F.count("user_pseudo_id").alias("unique_users"),
+        )
+        store.upsert(tables.EVENT_COUNTS, counts)
 
     _run(stream_landed(spark, base_dir, "app_events", files_per_batch), handle, checkpoint)
     return store.read(tables.EVENT_COUNTS).select(*tables.EVENT_COUNTS.data_columns)
@@ -107,18 +155,23 @@ def ad_spend_stream(
 
     A micro-batch names the report days it touches. Their current pages (latest
     fetch, so a later fetch replaces an earlier one whenever it arrives, and a
-    page landed twice counts once) are re-read from the landed pages and their
-    contributions replace those report days, after the item dates whose totals can
-    have changed are re-summed.
+    page landed twice counts once) are chosen from those kept so far and the new ones.
+    Their contributions replace those report days, after the item dates whose totals
+    can have changed are re-summed.
     """
     store = store_for(spark, warehouse)
     checkpoint = checkpoint or fresh_folder(spark, "ad-spend-stream")
+    kept = TableStore(spark, f"{checkpoint}/kept")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         report_days = [r[0] for r in batch.select("report_date").distinct().collect() if r[0] is not None]
         if not report_days:
             return
-        pages = read_landed(spark, base_dir, "ad_pages").where(F.col("report_date").isin(report_days))
+        kept.recover(CURRENT_AD_PAGES)
+        known = kept.read_partitions(CURRENT_AD_PAGES, report_days)
+        landed = known.unionByName(batch.where(F.col("report_date").isNotNull())).dropDuplicates(["page_id"])
+        kept.replace_partitions(CURRENT_AD_PAGES, current_pages(landed, AD_PAGE_GROUP))
+        pages = kept.read_partitions(CURRENT_AD_PAGES, report_days)
         # Item dates the replaced report days contributed to before this batch.
         before = {
             r[0]

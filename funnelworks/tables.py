@@ -2,7 +2,8 @@
 
 Counters are ``bigint`` with default 0, money and rates are decimals with the
 declared scale (precision widened where sums can grow), and tables keyed by a
-date are partitioned by it so a merge rewrites only the days it touches.
+date are partitioned by it so a merge rewrites only the days it touches. Tables of
+devices and users have no date in their key and lie in buckets of it instead.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from funnelworks.operators.store import TableSpec
 
 L = "bigint"
+USER_BUCKETS = 32
 
 
 def _counters(*names: str) -> tuple[tuple[str, str, object], ...]:
@@ -59,6 +61,7 @@ USER_BEHAVIOR = TableSpec(
     + _counters(*BEHAVIOR_COUNTERS)
     + (("journey_stage", "string", None), ("current_status", "string", None)),
     key=("user_pseudo_id",),
+    buckets=USER_BUCKETS,
 )
 
 JOURNEY_FLAGS = ("profile_about_you", "profile_symptoms", "profile_root_causes", "profile_medication")
@@ -114,6 +117,7 @@ USER_JOURNEY = TableSpec(
     ),
     key=("user_id",),
     keeps_created=True,
+    buckets=USER_BUCKETS,
 )
 
 STUDIO_TOTALS = TableSpec(

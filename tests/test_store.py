@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -112,3 +114,21 @@ def test_key_violations_lists_null_and_repeated_keys(spark):
     df = _counts(spark, [(D1, "a", 1, 1), (D1, "a", 2, 1), (D1, None, 3, 1), (D2, "b", 4, 1)])
     got = sorted((r.event_name or "", r.event_count) for r in key_violations(df, ["date", "event_name"]).collect())
     assert got == [("", 3), ("a", 1), ("a", 2)]
+
+
+def test_a_merge_of_one_user_rewrites_one_bucket(spark, scratch):
+    store, spec = TableStore(spark, scratch), replace(tables.USER_BEHAVIOR, buckets=8)
+    users = spark.range(200).select(F.concat(F.lit("u"), "id").alias("user_pseudo_id"), F.col("id").alias("total_events"))
+    # The table was first written without buckets; the first merge lays it out anew.
+    store.upsert(replace(spec, buckets=0), users)
+    store.upsert(spec, users.where("id < 3"))
+
+    def files():
+        return {path for path in Path(scratch.removeprefix("file:"), spec.name).rglob("*.parquet")}
+
+    before = files()
+    assert {f.parent.name for f in before} == {f"bucket_of_8={k}" for k in range(8)}
+    store.upsert(spec, spark.createDataFrame([("u7", 1000)], "user_pseudo_id string, total_events bigint"))
+    assert len({f.parent for f in files() ^ before}) == 1
+    got = {r.user_pseudo_id: r.total_events for r in store.read(spec).collect()}
+    assert got == {f"u{k}": k for k in range(200)} | {"u7": 1000} and store.read(spec).count() == 200

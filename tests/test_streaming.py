@@ -36,6 +36,26 @@ def test_event_counts_stream_equals_batch_after_restart(spark, sf0001):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
+def test_event_counts_stream_stopped_between_its_writes(spark, sf0001, monkeypatch):
+    landing, warehouse, checkpoint = (fresh_folder(spark, x) for x in ("landing", "wh", "ck"))
+    _land_in_parts(spark, sf0001, "app_events", landing, 3)
+    upsert, calls = TableStore.upsert, []
+
+    def stop_once(self, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("stopped for the test")
+        return upsert(self, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "upsert", stop_once)
+    with pytest.raises(Exception):
+        refresh.event_counts_stream(spark, landing, warehouse, checkpoint)
+    # The second batch runs again: its devices are kept already, its counts are not stored yet.
+    got = refresh.event_counts_stream(spark, landing, warehouse, checkpoint)
+    want = events.all_event_counts(read_landed(spark, sf0001, "app_events"))
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
 def test_ad_spend_stream_equals_unified_metrics(spark, sf001):
     landing = fresh_folder(spark, "landing")
     _land_in_parts(spark, sf001, "ad_pages", landing, 4)
