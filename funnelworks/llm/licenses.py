@@ -1,8 +1,9 @@
 """Licence notices in documents, by an exact set-similarity join with notice templates.
 
 A template matches a line of text that contains at least a threshold share of its
-distinct words, or two lines in a row that do so only together, as when a notice is
-wrapped. The join is exact but looks at few lines: words are ordered by how
+distinct words, or several lines in a row that do so only together, as when a notice is
+wrapped: a line and those after it that hold as many more words as the longest template
+has. An empty line ends a notice. The join is exact but looks at few lines: words are ordered by how
 many lines of the corpus have them, rarest first, and a line that reaches the threshold must
 have one of a template's rarest words (prefix filter), must have enough words
 (length filter), and after its first shared word both sides must have enough words
@@ -41,6 +42,14 @@ THRESHOLD = 0.9
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def _wrapped_lines(words: int) -> str:
+    """A pattern for each line with the lines after it up to the one that holds the last of ``words`` words."""
+    word, other = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]", r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]"
+    # Between words, up to three line breaks, as in comments with bare marks on some lines.
+    gap = rf"{other}*+(?:\n(?!\n){other}*+){{0,3}}+"
+    return rf"(?md)^(?=([^\n]*+\n(?!\n)(?:{gap}{word}++){{1,{words}}}+[^\n]*+))"
+
+
 def _spaced(text: Column) -> Column:
     """The words of a text in lower case, each with a blank of its own on either side.
 
@@ -119,7 +128,7 @@ def license_notices(
     Returns ``doc_id``; ``n_words``; ``n_base``, ``first_word`` and ``last_word`` (number of places
     where a phrase stands, and the smallest and largest start in words); ``base_labels`` (of
     phrases) and ``labels`` (of templates too), sorted and joined by commas, empty if none;
-    ``notices`` (label and similarity of each matching line or pair of lines); and ``score``: 1 with a phrase, else
+    ``notices`` (label and similarity of each matching line or run of lines); and ``score``: 1 with a phrase, else
     the best similarity, else 0. A null text is an empty one; rows that repeat a key stay apart.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -130,25 +139,27 @@ def license_notices(
     prefixes = sorted({w for own in ordered.values() for w in own[: len(own) - _least(own, threshold) + 1]})
     hit = "(?:" + "|".join(prefixes) + ")"
     # Only lines with a word of some template's prefix are looked at word by word.
-    every = F.when(F.rlike("spaced", F.lit(f" {hit} ")), F.split(F.lower("text"), r"\n")).otherwise(F.array().cast("array<string>"))
+    has_hit = F.rlike("spaced", F.lit(f" {hit} "))
+    none = F.array().cast("array<string>")
+    every = F.when(has_hit, F.split(F.lower("text"), r"\n")).otherwise(none)
     lines = F.filter(every, lambda line: F.rlike(line, F.lit(hit)))
-    pairs = F.zip_with(
-        every, F.slice(every, 2, F.size(every)),
-        lambda line, after: F.struct(line.alias("line"), F.coalesce(after, F.lit("")).alias("after")),
-    )
-    pairs = F.filter(pairs, lambda p: F.rlike(p["line"], F.lit(hit)) | F.rlike(p["after"], F.lit(hit)))
+    longest = _wrapped_lines(max((len(own) for own in ordered.values()), default=1))
+    blocks = F.when(has_hit, F.regexp_extract_all(F.lower("text"), F.lit(longest), F.lit(1))).otherwise(none)
+    blocks = F.filter(blocks, lambda block: F.rlike(block, F.lit(hit)))
 
     def matches(line: Column) -> Column:
         return _line_matches(line, ordered, order, threshold)
 
-    def wrapped(pair: Column) -> Column:
-        def alone(match: Column) -> Column:
-            own = F.concat(matches(pair["line"]), matches(pair["after"]))
-            return F.exists(own, lambda m: m["label"] == match["label"])
+    def wrapped(block: Column) -> Column:
+        line = F.substring_index(block, "\n", 1)
+        after = F.substr(block, F.length(line) + 2)
+
+        def without_a_line(match: Column) -> Column:
+            return F.exists(F.concat(matches(line), matches(after)), lambda m: m["label"] == match["label"])
 
-        return F.filter(matches(F.concat_ws(" ", pair["line"], pair["after"])), lambda m: ~alone(m))
+        return F.filter(matches(block), lambda m: ~without_a_line(m))
 
-    notices = F.concat(F.flatten(F.transform(lines, matches)), F.flatten(F.transform(pairs, wrapped)))
+    notices = F.concat(F.flatten(F.transform(lines, matches)), F.flatten(F.transform(blocks, wrapped)))
     found = [_phrase(F.col("spaced"), phrase) for phrase in phrases]
     base = F.array_compact(F.array(*[F.when(n > 0, F.lit(label)) for (n, _, _), label in zip(found, phrases.values())]))
     rows = spaced.select(

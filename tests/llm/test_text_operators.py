@@ -164,10 +164,12 @@ def test_wrapped_license_notices(spark):
     texts = [
         "# Licensed under the Apache\n# License, Version 2.0.\nimport os", "Released under\nthe MIT License",
         "x\nReleased under the MIT License\ny", "Released under\n\nx\nthe MIT License",
+        "import os\n# Licensed under\n# the Apache License,\n#\n# Version\n# 2.0.\nimport os\n", "\n#" * 20_000 + "\nMIT",
+        "\n".join("this work is licensed under the gnu general public license version 3".split()),
     ]
     frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id bigint, text string")
     got = {r.doc_id: [n.label for n in r.notices] for r in licenses.license_notices(frame).collect()}
-    assert got == {0: ["apache-2.0"], 1: ["mit"], 2: ["mit"], 3: []}
+    assert got == {0: ["apache-2.0"], 1: ["mit"], 2: ["mit"], 3: [], 4: ["apache-2.0"], 5: [], 6: ["gpl-3.0"]}
 
 
 def test_toxic_spans_and_scores(spark):
