@@ -182,9 +182,9 @@ def constraint_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- campaigns ---------------------------------------------------------------
 
 
-def google_ads_items(pages: DataFrame) -> DataFrame:
+def google_ads_items(pages: DataFrame, pick: str = "latest") -> DataFrame:
     """Items of enabled campaigns dated on their report day, from the current pages."""
-    items = explode_items(source_pages(pages, "google_ads"), GOOGLE_ADS_BODY, "results", _KEEP)
+    items = explode_items(source_pages(pages, "google_ads", pick), GOOGLE_ADS_BODY, "results", _KEEP)
     i = F.col("item")
     cost = i["metrics"]["cost_micros"]
     spend = (whole_from_text(cost).cast("decimal(38,6)") / F.lit(1_000_000)).try_cast("decimal(10,2)")
@@ -227,9 +227,9 @@ def _google_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def meta_ads_items(pages: DataFrame) -> DataFrame:
+def meta_ads_items(pages: DataFrame, pick: str = "latest") -> DataFrame:
     """Social-ad campaign items over every current page of a report."""
-    items = explode_items(source_pages(pages, "meta_ads"), META_ADS_BODY, "data", _KEEP)
+    items = explode_items(source_pages(pages, "meta_ads", pick), META_ADS_BODY, "data", _KEEP)
     i = F.col("item")
     return items.select(
         "page_id",
@@ -279,9 +279,9 @@ def _meta_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def reddit_ads_items(pages: DataFrame) -> DataFrame:
+def reddit_ads_items(pages: DataFrame, pick: str = "latest") -> DataFrame:
     """Community-site campaign items of accounts with an id; fields from ``attributes`` when present."""
-    current = source_pages(pages, "reddit_ads").where(blank_to_null(F.col("account_id")).isNotNull())
+    current = source_pages(pages, "reddit_ads", pick).where(blank_to_null(F.col("account_id")).isNotNull())
     items = explode_items(current, REDDIT_ADS_BODY, "data", _KEEP)
     i = F.col("item")
     has_attr = i["attributes"].isNotNull()
@@ -521,14 +521,15 @@ def top_keywords_per_campaign_job(spark: SparkSession, base_dir: str, k: int = 1
 # -- cross-channel -------------------------------------------------------------
 
 
-def channel_items(pages: DataFrame, channels: tuple[str, ...] = CHANNELS) -> DataFrame:
+def channel_items(pages: DataFrame, channels: tuple[str, ...] = CHANNELS, pick: str = "latest") -> DataFrame:
     """Item-level rows of the ad tables of ``channels`` aligned to one shape.
 
+    They come from each report's latest fetch, or from its ``earliest``.
     Columns: source, account_id, report_date, date, channel, impressions,
     clicks (taps for search ads), spend, installs (NULL where a channel has none).
     """
     no_installs = F.lit(None).cast("bigint")
-    search = search_ads_items(pages).select(
+    search = search_ads_items(pages, pick).select(
         "account_id",
         F.col("date").alias("report_date"),
         "date",
@@ -538,15 +539,15 @@ def channel_items(pages: DataFrame, channels: tuple[str, ...] = CHANNELS) -> Dat
         "spend",
         "installs",
     )
-    google = google_ads_items(pages).select(
+    google = google_ads_items(pages, pick).select(
         "account_id", "report_date", "date", F.lit("google_ads").alias("channel"), "impressions", "clicks",
         "spend", no_installs.alias("installs"),
     )
-    meta = meta_ads_items(pages).select(
+    meta = meta_ads_items(pages, pick).select(
         "account_id", "report_date", "date", F.lit("meta_ads").alias("channel"), "impressions", "clicks",
         "spend", no_installs.alias("installs"),
     )
-    reddit = reddit_ads_items(pages).select(
+    reddit = reddit_ads_items(pages, pick).select(
         "account_id", "report_date", "date", F.lit("reddit_ads").alias("channel"), "impressions", "clicks",
         F.col("spend_usd").alias("spend"), no_installs.alias("installs"),
     )

@@ -61,6 +61,44 @@ def rolling_active_devices_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_active_devices(read_landed(spark, base_dir, "app_events"))
 
 
+def weekly_device_flow(events: DataFrame) -> DataFrame:
+    """Devices per week (from Monday): active, new, kept from the week before, returned and lost.
+
+    A device is first reduced to the weeks it was active in. Each of them counts once in its own
+    week, and as lost in the following one if the device is missing there. Weeks without any
+    device between the first and the last are given with zeros.
+    """
+    week = F.date_trunc("week", micros_to_utc_date("event_timestamp")).cast("date")
+    weeks = _device_rows(events).select("user_pseudo_id", week.alias("week")).distinct()
+    own = Window.partitionBy("user_pseudo_id").orderBy("week")
+    weeks = weeks.select("week", F.lag("week").over(own).alias("before"), F.lead("week").over(own).alias("next"))
+    gap = F.datediff("week", "before")
+    names = ("active", "new", "kept", "returned", "lost")
+
+    def counted(day, *flags):
+        return F.struct(day.alias("week"), *[F.coalesce(f.cast("int"), F.lit(0)).alias(n) for f, n in zip(flags, names)])
+
+    yes, no = F.lit(True), F.lit(False)
+    here = counted(F.col("week"), yes, F.col("before").isNull(), gap == 7, gap > 7, no)
+    after = counted(F.date_add("week", 7), no, no, no, no, F.coalesce(F.datediff("next", "week") > 7, yes))
+    steps = weeks.select(F.explode(F.array(here, after)).alias("c")).select("c.*").groupBy("week")
+    # One row per week from here on.
+    steps = steps.agg(*[F.sum(n).alias(n) for n in names])
+    every = Window.partitionBy(F.lit(1))
+    until = F.coalesce(F.date_sub(F.lead("week").over(every.orderBy("week")), 7), F.col("week"))
+    last = F.max(F.when(F.col("active") > 0, F.col("week"))).over(every)
+    filled = steps.withColumns({"until": until, "last": last}).withColumn(
+        "week_start", F.explode(F.sequence("week", "until", F.expr("interval 7 days")))
+    )
+    counts = [F.when(F.col("week_start") == F.col("week"), F.col(n)).otherwise(0).alias(n) for n in names]
+    return filled.where(F.col("week_start") <= F.col("last")).select("week_start", *counts)
+
+
+def weekly_device_flow_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New, kept, returned and lost devices of every week."""
+    return weekly_device_flow(read_landed(spark, base_dir, "app_events"))
+
+
 def onboarding_times(events: DataFrame) -> DataFrame:
     """When each device reached each activation step: ``user_pseudo_id``, ``step``, ``reached``, ``took``.
 
@@ -117,6 +155,26 @@ best AS (
   WHERE user_pseudo_id IS NOT NULL
 )"""
 
+WEEKLY_DEVICE_FLOW_SQL = f"""
+WITH {_BEST_ROWS_SQL}, active AS (
+  SELECT DISTINCT user_pseudo_id AS device, CAST(date_trunc('week', make_timestamp(event_timestamp)) AS DATE) AS week
+  FROM best
+), firsts AS (
+  SELECT device, MIN(week) AS first_week FROM active GROUP BY 1
+), weeks AS (
+  SELECT CAST(g.week AS DATE) AS week
+  FROM (SELECT MIN(week) AS a, MAX(week) AS b FROM active) r, generate_series(r.a, r.b, INTERVAL 7 DAY) g(week)
+), joined AS (
+  SELECT w.week, f.first_week, a.device IS NOT NULL AS here, b.device IS NOT NULL AS before
+  FROM weeks w CROSS JOIN firsts f
+  LEFT JOIN active a ON a.device = f.device AND a.week = w.week
+  LEFT JOIN active b ON b.device = f.device AND b.week = w.week - 7
+)
+SELECT week, COUNT(*) FILTER (here), COUNT(*) FILTER (here AND first_week = week), COUNT(*) FILTER (here AND before),
+       COUNT(*) FILTER (here AND NOT before AND first_week < week), COUNT(*) FILTER (before AND NOT here)
+FROM joined GROUP BY week
+"""
+
 ROLLING_ACTIVE_DEVICES_SQL = f"""
 WITH {_BEST_ROWS_SQL}, days AS (
   SELECT DISTINCT user_pseudo_id, CAST(make_timestamp(event_timestamp) AS DATE) AS date FROM best

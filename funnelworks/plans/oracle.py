@@ -32,6 +32,8 @@ STATEMENTS: dict[str, str] = {
     "tiktok_account_job": social.TIKTOK_ACCOUNT_DAILY_SQL,
     "ad_merge_gate": ad_gate.AD_MERGE_GATE_SQL,
     "rolling_active_devices": devices.ROLLING_ACTIVE_DEVICES_SQL,
+    "weekly_device_flow": devices.WEEKLY_DEVICE_FLOW_SQL,
+    "store_lines_quarantine_summary": store_reports.STORE_LINES_QUARANTINE_SUMMARY_SQL,
     "onboarding_timing": devices.ONBOARDING_TIMING_SQL,
     "landing_gaps": landing.LANDING_GAPS_SQL,
 }

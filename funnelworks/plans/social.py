@@ -233,6 +233,28 @@ def social_posts(pages: DataFrame, target_date=None, window_days: int = 30) -> D
     return posts
 
 
+def content_type_performance(pages: DataFrame) -> DataFrame:
+    """Posts, reach and engagement per platform and post type, each post with its lifetime totals.
+
+    The engagement rate is that of the sums, and NULL when nobody was reached.
+    """
+    columns = ["platform", "post_type", "impressions", "reach", "engagement"]
+    posts = facebook_post_insights(pages).select(columns).unionByName(instagram_media_insights(pages).select(columns))
+    sums = posts.groupBy("platform", "post_type").agg(
+        F.count(F.lit(1)).alias("posts"), *[F.sum(c).alias(c) for c in columns[2:]]
+    )
+    return sums.select(
+        "platform", "post_type", "posts", "impressions", "reach", "engagement",
+        F.when(F.col("reach") != 0, 100 * F.col("engagement") / F.col("reach")).alias("engagement_pct"),
+        (F.col("engagement") / F.col("posts")).alias("engagement_per_post"),
+    )
+
+
+def content_type_performance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which kinds of post reach and engage people."""
+    return content_type_performance(read_landed(spark, base_dir, "social_pages"))
+
+
 def social_posts_job(
     spark: SparkSession, base_dir: str, target_date=None, window_days: int = 30, warehouse: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelworks import tables
@@ -425,14 +425,42 @@ def store_header_layouts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_header_layouts(*_inputs(spark, base_dir))
 
 
-def store_lines_quarantine(lines: DataFrame) -> DataFrame:
-    """Data lines whose width differs from their header (``width``) or that lack a date (``no_date``)."""
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its header and what is wrong with it: another width, no date, or NULL."""
     headers = segment_headers(lines)
     resolved = headers.join(layout_columns(headers), "header")
     rows = data_lines(lines).join(resolved, "segment_path")
     date_ok = iso_date_prefix(strip_text(_cell("date_pos"))).isNotNull()
     reason = F.when(F.size("cells") != F.col("width"), "width").when(~date_ok, "no_date")
-    return rows.select("segment_path", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return rows.select("segment_path", "line_no", "header", reason.alias("reason"))
+
+
+def store_lines_quarantine(lines: DataFrame) -> DataFrame:
+    """Data lines whose width differs from their header (``width``) or that lack a date (``no_date``)."""
+    return checked_lines(lines).where(F.col("reason").isNotNull()).select("segment_path", "line_no", "reason")
+
+
+def store_lines_quarantine_summary(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Quarantined lines per processing date, report, header layout and reason, beside all data lines.
+
+    Lines are counted per segment before anything is joined. Segments that the manifest doesn't
+    list count under a NULL date and report.
+    """
+    counts = checked_lines(lines).groupBy("segment_path", "header", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    listed = manifest.groupBy("segment_path").agg(F.min(F.struct("processing_date", "report_id")).alias("m"))
+    place = ["processing_date", "report_id", "layout"]
+    rows = counts.join(listed, "segment_path", "left").select(
+        "m.processing_date", "m.report_id", F.array_join("header", "\t").alias("layout"), "reason", "lines"
+    )
+    sums = rows.groupBy(*place, "reason").agg(F.sum("lines").alias("lines"))
+    # Three rows at most per date, report and layout: one per reason, and one for the good lines.
+    sums = sums.withColumn("data_lines", F.sum("lines").over(Window.partitionBy(*place)))
+    return sums.where(F.col("reason").isNotNull())
+
+
+def store_lines_quarantine_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined store lines counted for alerts on changed vendor files."""
+    return store_lines_quarantine_summary(*_inputs(spark, base_dir))
 
 
 def store_lines_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -479,3 +507,26 @@ WITH h AS (
 )
 SELECT segment_path, line_no, reason FROM r WHERE reason IS NOT NULL
 """
+
+STORE_LINES_QUARANTINE_SUMMARY_SQL = f"""
+WITH bad AS ({STORE_LINES_QUARANTINE_SQL}), headers AS (
+  SELECT segment_path,
+         array_to_string(list_transform(string_split(line, chr(9)), lambda c: {_STRIP_SQL.format(x="c")}), chr(9))
+           AS layout
+  FROM store_lines WHERE line_no = 0
+), listed AS (
+  SELECT segment_path, MIN((processing_date, report_id)) AS m FROM store_manifest GROUP BY 1
+), data AS (
+  SELECT m[1] AS processing_date, m[2] AS report_id, layout, l.segment_path, l.line_no
+  FROM store_lines l JOIN headers USING (segment_path) LEFT JOIN listed USING (segment_path)
+  WHERE l.line_no > 0 AND {_STRIP_SQL.format(x="l.line")} <> ''
+), totals AS (
+  SELECT processing_date, report_id, layout, COUNT(*) AS data_lines FROM data GROUP BY ALL
+), wrong AS (
+  SELECT m[1] AS processing_date, m[2] AS report_id, layout, reason, COUNT(*) AS lines
+  FROM bad JOIN headers USING (segment_path) LEFT JOIN listed USING (segment_path) GROUP BY ALL
+)
+SELECT w.processing_date, w.report_id, w.layout, w.reason, w.lines, t.data_lines
+FROM wrong w JOIN totals t ON w.processing_date IS NOT DISTINCT FROM t.processing_date
+  AND w.report_id IS NOT DISTINCT FROM t.report_id AND w.layout = t.layout
+"""

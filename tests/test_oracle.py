@@ -31,6 +31,8 @@ JOBS = {
     "tiktok_account_job": social.tiktok_account_job,
     "ad_merge_gate": ads.ad_merge_gate_job,
     "rolling_active_devices": devices.rolling_active_devices_job,
+    "weekly_device_flow": devices.weekly_device_flow_job,
+    "store_lines_quarantine_summary": store_reports.store_lines_quarantine_summary_job,
     "onboarding_timing": devices.onboarding_timing_job,
     "landing_gaps": landing.landing_gaps_job,
 }
