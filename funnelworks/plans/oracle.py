@@ -6,7 +6,7 @@ returns the same rows as the matching job; tests compare the two.
 
 from __future__ import annotations
 
-from funnelworks.plans import ad_gate, ads, devices, events, landing, social, store_reports, video, views
+from funnelworks.plans import ad_gate, ads, devices, events, landing, sessions, social, store_reports, video, views
 
 STATEMENTS: dict[str, str] = {
     "event_counts_job": events.EVENT_COUNTS_SQL,
@@ -34,6 +34,7 @@ STATEMENTS: dict[str, str] = {
     "rolling_active_devices": devices.ROLLING_ACTIVE_DEVICES_SQL,
     "weekly_device_flow": devices.WEEKLY_DEVICE_FLOW_SQL,
     "store_lines_quarantine_summary": store_reports.STORE_LINES_QUARANTINE_SUMMARY_SQL,
+    "device_sessions_job": sessions.DEVICE_SESSIONS_SQL,
     "onboarding_timing": devices.ONBOARDING_TIMING_SQL,
     "landing_gaps": landing.LANDING_GAPS_SQL,
 }

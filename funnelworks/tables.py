@@ -64,6 +64,15 @@ USER_BEHAVIOR = TableSpec(
     buckets=USER_BUCKETS,
 )
 
+DEVICE_SESSIONS = TableSpec(
+    "device_sessions",
+    (("user_pseudo_id", "string", None), ("session_start", "timestamp", None), ("session_end", "timestamp", None))
+    + _counters("events", "screen_views", "distinct_events"),
+    key=("user_pseudo_id", "session_start"),
+    stamped=False,
+    buckets=USER_BUCKETS,
+)
+
 JOURNEY_FLAGS = ("profile_about_you", "profile_symptoms", "profile_root_causes", "profile_medication")
 JOURNEY_COUNTERS = (
     "inhalers",

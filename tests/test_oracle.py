@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows
-from funnelworks.plans import ads, devices, events, landing, oracle, social, store_reports, video, views
+from funnelworks.plans import ads, devices, events, landing, oracle, sessions, social, store_reports, video, views
 
 JOBS = {
     "event_counts_job": events.event_counts_job,
@@ -33,6 +33,7 @@ JOBS = {
     "rolling_active_devices": devices.rolling_active_devices_job,
     "weekly_device_flow": devices.weekly_device_flow_job,
     "store_lines_quarantine_summary": store_reports.store_lines_quarantine_summary_job,
+    "device_sessions_job": sessions.device_sessions_job,
     "onboarding_timing": devices.onboarding_timing_job,
     "landing_gaps": landing.landing_gaps_job,
 }
