@@ -1,7 +1,7 @@
 """Keep stored tables current as landed files arrive (Structured Streaming).
 
-Each stream reads a landing folder incrementally (``trigger(availableNow)``,
-a bounded number of files per micro-batch) and, in ``foreachBatch``, merges what
+Each stream reads a landing folder incrementally (``trigger(availableNow)``, a few
+micro-batches however many files have landed) and, in ``foreachBatch``, merges what
 the batch changes into the stored table. What later batches need of earlier ones is
 kept in tables below the stream's checkpoint, partitioned by day: events per day, event
 name and device, and the current ad pages per report day. A micro-batch reads and
@@ -14,6 +14,8 @@ with nothing kept and reads every landed file again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +78,21 @@ AD_CONTRIBUTIONS = TableSpec(
     partition_by="report_date",
 )
 
+# A run takes the files that have landed in so many micro-batches at most. Each one goes through all rows
+# kept of the days or users it touches, so batches of a fixed size would make a backlog cost its square.
+BATCHES_PER_RUN = 2
+
+
+def stream_landed(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over landed table ``name``: its folder, or its single file in ``base_dir``.
 
-def stream_landed(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over landed table ``name``: its folder, or its single file in ``base_dir``."""
+    Without ``files_per_batch`` the micro-batches grow with the number of landed files.
+    """
     prepare(spark)
     path = landed_path(base_dir, name)
+    if files_per_batch is None:
+        files = spark.read.schema(LANDED[name]).parquet(path).inputFiles()
+        files_per_batch = max(1, math.ceil(len(files) / BATCHES_PER_RUN))
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -149,7 +161,7 @@ def ad_spend_stream(
     base_dir: str,
     warehouse: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain the per-day, per-channel ad metrics table from arriving ad pages; returns it.
 
@@ -181,7 +193,11 @@ def ad_spend_stream(
             .distinct()
             .collect()
         }
-        fresh = ads.sum_channel_metrics(ads.channel_items(pages), [*AD_PAGE_GROUP, "date", "channel"])
+        # Written out for the three steps below, so that the page bodies are parsed once.
+        items = ads.sum_channel_metrics(ads.channel_items(pages), [*AD_PAGE_GROUP, "date", "channel"])
+        run = store.new_run(AD_CONTRIBUTIONS)
+        items.write.parquet(f"{run}/batch")
+        fresh = spark.read.schema(items.schema).parquet(f"{run}/batch")
         after = {r[0] for r in fresh.select("date").distinct().collect()}
         touched = [d for d in before | after if d is not None]
         # Totals go first. If the stream stops before the contributions are replaced, the replay
@@ -192,6 +208,7 @@ def ad_spend_stream(
             totals = ads.sum_channel_metrics(rows, ["date", "channel"])
             store.replace_partitions(tables.CHANNEL_METRICS, _with_markers(totals, "date", touched))
         store.replace_partitions(AD_CONTRIBUTIONS, _with_markers(fresh, "report_date", report_days))
+        store.discard(run)
 
     _run(stream_landed(spark, base_dir, "ad_pages", files_per_batch), handle, checkpoint)
     return _rows(store.read(tables.CHANNEL_METRICS)).select(*tables.CHANNEL_METRICS.data_columns)

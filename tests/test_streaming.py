@@ -97,3 +97,26 @@ def test_ad_spend_stream_stopped_between_its_writes(spark, monkeypatch):
             refresh.ad_spend_stream(spark, landing, warehouse, checkpoint)
     got = refresh.ad_spend_stream(spark, landing, warehouse, checkpoint)
     assert rows_of(got.collect()) == rows_of(ads.unified_channel_metrics(read_landed(spark, landing, "ad_pages")).collect())
+
+
+def _land(spark, name, rows, files):
+    landing = fresh_folder(spark, "landing")
+    spark.createDataFrame(rows, LANDED[name]).repartition(files).write.parquet(f"{landing}/{name}.parquet")
+    return landing
+
+
+def _batches(spark, checkpoint):
+    return spark.read.format("binaryFile").load(f"{checkpoint}/commits").count()
+
+
+def test_ad_spend_stream_takes_many_files_in_few_batches(spark):
+    # Made-up pages: one campaign item a day, a file for every two pages.
+    def page(n):
+        day = dt.date(2026, 1, n)
+        item = {"campaign_name": "a", "impressions": str(n), "spend": "1.00", "date_start": str(day)}
+        return (n, "meta_ads", "a", day, dt.datetime(2026, 2, 1), 0, json.dumps({"data": [item]}))
+
+    landing, checkpoint = _land(spark, "ad_pages", [page(n) for n in range(1, 13)], 6), fresh_folder(spark, "ck")
+    got = refresh.ad_spend_stream(spark, landing, checkpoint=checkpoint)
+    assert rows_of(got.collect()) == rows_of(ads.unified_channel_metrics(read_landed(spark, landing, "ad_pages")).collect())
+    assert _batches(spark, checkpoint) <= refresh.BATCHES_PER_RUN
