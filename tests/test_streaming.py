@@ -120,3 +120,15 @@ def test_ad_spend_stream_takes_many_files_in_few_batches(spark):
     got = refresh.ad_spend_stream(spark, landing, checkpoint=checkpoint)
     assert rows_of(got.collect()) == rows_of(ads.unified_channel_metrics(read_landed(spark, landing, "ad_pages")).collect())
     assert _batches(spark, checkpoint) <= refresh.BATCHES_PER_RUN
+
+
+def test_journey_stream_takes_many_files_in_few_batches(spark):
+    # Made-up records: three users, each fetched four times with a growing counter.
+    def record(n):
+        fetched = dt.datetime(2026, 1, 1 + n // 3)
+        return (f"user-{n % 3}", fetched, None, {}, {}, {"hd_food": n}, {}, {}, None)
+
+    landing, checkpoint = _land(spark, "journey_users", [record(n) for n in range(12)], 6), fresh_folder(spark, "ck")
+    got = refresh.journey_latest_stream(spark, landing, checkpoint=checkpoint)
+    assert sorted((r["user_id"], r["total_logs"]) for r in got.collect()) == [("user-0", 9), ("user-1", 10), ("user-2", 11)]
+    assert _batches(spark, checkpoint) <= refresh.BATCHES_PER_RUN
