@@ -4,8 +4,8 @@ Each stream reads a landing folder incrementally (``trigger(availableNow)``, a f
 micro-batches however many files have landed) and, in ``foreachBatch``, merges what
 the batch changes into the stored table. What later batches need of earlier ones is
 kept in tables below the stream's checkpoint, partitioned by day: events per day, event
-name and device, and the current ad pages per report day. A micro-batch reads and
-rewrites only the days it touches of these, never the landing folder.
+name and device, and the current ad pages per report day. A micro-batch reads only
+the days it touches of these, never the landing folder.
 
 A restarted stream resumes from its checkpoint, and replaying a micro-batch gives the
 same tables, so nothing is lost or counted twice. A stream with a new checkpoint starts
@@ -29,18 +29,17 @@ from funnelworks.sources import landed_path
 from funnelworks.sources.pages import AD_PAGE_GROUP
 from funnelworks.sources.schemas import LANDED
 
-# Events per day, event name and device: before the latest micro-batch of the day, and added by it.
+# Events per day, event name and device that each micro-batch brought, in a folder per day and batch.
 DEVICE_EVENTS = TableSpec(
-    "device_events",
+    "device_events_by_batch",
     (
         ("date", "date", None),
         ("event_name", "string", None),
         ("user_pseudo_id", "string", None),
-        ("earlier", "bigint", 0),
-        ("added", "bigint", 0),
+        ("events", "bigint", 0),
         ("batch", "bigint", None),
     ),
-    key=("date", "event_name", "user_pseudo_id"),
+    key=("date", "batch", "event_name", "user_pseudo_id"),
     partition_by="date",
     stamped=False,
 )
@@ -119,7 +118,7 @@ def event_counts_stream(
     base_dir: str,
     warehouse: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain the event-count table from arriving event files; returns the stored table.
 
@@ -137,18 +136,13 @@ def event_counts_stream(
         days = [r[0] for r in fresh.select("date").distinct().collect()]
         if not days:
             return
-        kept.recover(DEVICE_EVENTS)
-        # What this same batch added before a restart doesn't count as earlier.
-        added = F.when(F.col("batch") == epoch_id, 0).otherwise(F.col("added"))
-        before = kept.read_partitions(DEVICE_EVENTS, days).withColumn("earlier", F.col("earlier") + added)
-        rows = before.withColumn("added", F.lit(0)).drop("batch").unionByName(
-            fresh.withColumns({"earlier": F.lit(0), "added": F.lit(1)})
-        )
-        sums = rows.groupBy(*DEVICE_EVENTS.key).agg(F.sum("earlier").alias("earlier"), F.sum("added").alias("added"))
-        kept.replace_partitions(DEVICE_EVENTS, sums.withColumn("batch", F.lit(epoch_id)))
+        # Only what the batch brings is written. A batch that runs again overwrites its own folders.
+        added = fresh.groupBy("date", "event_name", "user_pseudo_id").agg(F.count(F.lit(1)).alias("events"))
+        rows = added.withColumn("batch", F.lit(epoch_id)).hint("rebalance", F.col("date")).write.mode("overwrite")
+        rows.option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(kept.path(DEVICE_EVENTS))
         counts = kept.read_partitions(DEVICE_EVENTS, days).groupBy("date", "event_name").agg(
-            F.sum(F.col("earlier") + F.col("added")).alias("event_count"),
-            F.count("user_pseudo_id").alias("unique_users"),
+            F.sum("events").alias("event_count"),
+            F.count_distinct("user_pseudo_id").alias("unique_users"),
         )
         store.upsert(tables.EVENT_COUNTS, counts)
 

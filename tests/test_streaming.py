@@ -122,6 +122,18 @@ def test_ad_spend_stream_takes_many_files_in_few_batches(spark):
     assert _batches(spark, checkpoint) <= refresh.BATCHES_PER_RUN
 
 
+def test_event_counts_stream_takes_many_files_in_few_batches(spark):
+    # Made-up events: each device comes back in other files on the same day, and some have no device.
+    def event(n):
+        device = f"device-{n % 5}" if n % 7 else None
+        return ("20260110", n, "session_start", device, None, [], "final", dt.date(2026, 1, 10))
+
+    landing, checkpoint = _land(spark, "app_events", [event(n) for n in range(40)], 6), fresh_folder(spark, "ck")
+    got = refresh.event_counts_stream(spark, landing, checkpoint=checkpoint)
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2026, 1, 10), "session_start", 40, 5)]
+    assert _batches(spark, checkpoint) <= refresh.BATCHES_PER_RUN
+
+
 def test_journey_stream_takes_many_files_in_few_batches(spark):
     # Made-up records: three users, each fetched four times with a growing counter.
     def record(n):
